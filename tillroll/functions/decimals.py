@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
 _WHOLE = "decimal(38,0)"
-_CENT = F.lit(0.01).cast("decimal(2,2)")
+
+
+def _cent() -> Column:
+    return F.lit(0.01).cast("decimal(2,2)")
 
 
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
@@ -43,7 +46,7 @@ def money_ratio(amount: Column, count: Column) -> Column:
     number.  NULL when ``count`` is 0.
     """
     cents = (amount.cast(MONEY) * 100).cast(_WHOLE)
-    return (rounded_quotient(cents, count) * _CENT).cast(MONEY)
+    return (rounded_quotient(cents, count) * _cent()).cast(MONEY)
 
 
 def percent_ratio(part: Column, whole: Column) -> Column:
@@ -54,7 +57,7 @@ def percent_ratio(part: Column, whole: Column) -> Column:
     """
     part_cents = (part.cast(MONEY) * 100).cast(_WHOLE)
     whole_cents = (whole.cast(MONEY) * 100).cast(_WHOLE)
-    return (rounded_quotient(part_cents * 10000, whole_cents) * _CENT).cast(MONEY)
+    return (rounded_quotient(part_cents * 10000, whole_cents) * _cent()).cast(MONEY)
 
 
 def conform_price(price: Column) -> Column:

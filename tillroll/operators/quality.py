@@ -193,3 +193,74 @@ def quality_gate(feeds: Feeds, batch_id: int) -> DataFrame:
             (batch_id, "users", int(counts["users_not_empty"].split()[0])),
             (batch_id, "orders", int(counts["orders_not_empty"].split()[0]))]
     return spark.createDataFrame(rows, "batch_id bigint, kind string, records bigint")
+
+
+def gate_all(feeds: Feeds) -> DataFrame:
+    """Record counts per kind for every batch that passes the gate (batch_id, kind, records).
+
+    The set-based form of :func:`quality_gate` over all batches: failing
+    batches produce no rows.
+    """
+    passed = batch_verdicts(feeds).where(F.col("passed_gate")).select("batch_id")
+    kinds = [("products", feeds.products), ("users", feeds.users), ("orders", feeds.orders)]
+    frames = [df.groupBy("batch_id").agg(F.count(F.lit(1)).cast("bigint").alias("records"))
+              .select("batch_id", F.lit(kind).alias("kind"), "records") for kind, df in kinds]
+    # One row per passing batch: bounded by the number of batches.
+    return reduce(DataFrame.unionByName, frames).join(F.broadcast(passed), "batch_id", "left_semi")
+
+
+def email_conflicts(batch_users: DataFrame, store_users: DataFrame) -> DataFrame:
+    """Batch user records whose email another user already holds, in the store or the same batch.
+
+    Columns: batch_id, _seq, source_user_id, email, other_source_user_id, other_in.
+    Emails compare as exact text; a user sharing an email with itself is no conflict.
+    """
+    rec = (batch_users.where(F.col("email").isNotNull() & F.col("source_user_id").isNotNull())
+           .select("batch_id", "_seq", "source_user_id", "email"))
+    store = store_users.where(F.col("email").isNotNull()).select(
+        F.col("email"), F.col("source_user_id").alias("other_source_user_id"))
+    in_store = (rec.join(store, "email")
+                .where(F.col("source_user_id") != F.col("other_source_user_id"))
+                .withColumn("other_in", F.lit("store")))
+    mates = rec.select("batch_id", "email", F.col("source_user_id").alias("other_source_user_id"))
+    in_batch = (rec.join(mates, ["batch_id", "email"])
+                .where(F.col("source_user_id") != F.col("other_source_user_id"))
+                .withColumn("other_in", F.lit("batch")))
+    cols = ["batch_id", "_seq", "source_user_id", "email", "other_source_user_id", "other_in"]
+    return in_store.select(*cols).unionByName(in_batch.select(*cols)).distinct()
+
+
+def cross_scope_references(feeds: Feeds, store_users: DataFrame,
+                           store_products: DataFrame) -> DataFrame:
+    """Batch orders whose user or product is missing from their own batch, and whether the
+    stored tables would resolve them (null never matches in the store)."""
+    orders = (feeds.orders.dropDuplicates(["_seq"])
+              .select("batch_id", "_seq", "source_order_id", "source_user_id", "source_product_id"))
+
+    def flag(refs_key: str, batch_recs: DataFrame, stored: DataFrame, in_batch: str,
+             in_store: str) -> DataFrame:
+        refs = orders.select("batch_id", refs_key).distinct()
+        own = (batch_recs.select(F.col("batch_id").alias("_b"), F.col(refs_key).alias("_k"))
+               .distinct().withColumn(in_batch, F.lit(True)))
+        cond = (refs["batch_id"] == own["_b"]) & refs[refs_key].eqNullSafe(own["_k"])
+        with_own = refs.join(own, cond, "left").select("batch_id", refs_key, in_batch)
+        store_keys = (stored.select(F.col(refs_key)).where(F.col(refs_key).isNotNull()).distinct()
+                      .withColumn(in_store, F.lit(True)))
+        return (with_own.join(store_keys, refs_key, "left")
+                .select("batch_id", refs_key,
+                        F.coalesce(F.col(in_batch), F.lit(False)).alias(in_batch),
+                        F.coalesce(F.col(in_store), F.lit(False)).alias(in_store)))
+
+    # Flags are computed on distinct (batch, reference) pairs and joined back
+    # null-safely, so a buyer with many orders costs one lookup per batch.
+    uf = flag("source_user_id", feeds.users, store_users, "user_in_batch", "user_in_store")
+    pf = flag("source_product_id", feeds.products, store_products, "product_in_batch",
+              "product_in_store")
+    o = orders.alias("o")
+    joined = (o.join(uf.alias("u"), (F.col("o.batch_id") == F.col("u.batch_id"))
+                     & F.col("o.source_user_id").eqNullSafe(F.col("u.source_user_id")))
+              .join(pf.alias("p"), (F.col("o.batch_id") == F.col("p.batch_id"))
+                    & F.col("o.source_product_id").eqNullSafe(F.col("p.source_product_id"))))
+    return (joined.where(~F.col("user_in_batch") | ~F.col("product_in_batch"))
+            .select("o.batch_id", "o._seq", "o.source_order_id", "user_in_batch",
+                    "product_in_batch", "user_in_store", "product_in_store"))

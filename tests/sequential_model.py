@@ -71,18 +71,24 @@ class Model:
         self.orders = {r["source_order_id"]: r for r in records(orders)}
         for r in self.products.values():
             r["price"] = None if r["price"] is None or (isinstance(r["price"], float) and math.isnan(r["price"])) else decimal.Decimal(str(r["price"])).quantize(decimal.Decimal("0.01"))
+        self.resolved, self.rejected, self.new_keys = [], [], []
         self.marks = {
             "p": max([r["product_id"] for r in self.products.values()], default=0),
             "u": max([r["user_id"] for r in self.users.values()], default=0),
             "o": max([r["order_id"] for r in self.orders.values()], default=0),
         }
 
-    def apply(self, ps, us, os_):
+    resolved: list
+    rejected: list
+    new_keys: list
+
+    def apply(self, ps, us, os_, enforce: bool = True):
         """Apply one batch tentatively; return (ok, counts) and commit when ok."""
         P, U, O = copy.deepcopy(self.products), copy.deepcopy(self.users), copy.deepcopy(self.orders)
         marks = dict(self.marks)
         before = (copy.deepcopy(P), copy.deepcopy(U), copy.deepcopy(O))
         new = {"p": 0, "u": 0, "o": 0}
+        resolved, rejected, new_keys = [], [], []
         for r in sorted(ps, key=lambda r: r["_seq"]):
             k = r["source_product_id"]
             if k is None:
@@ -93,6 +99,7 @@ class Model:
             else:
                 marks["p"] += 1
                 new["p"] += 1
+                new_keys.append(("store_products", k, r["_seq"], marks["p"]))
                 P[k] = {"product_id": marks["p"], "source_product_id": k, **vals}
         for r in sorted(us, key=lambda r: r["_seq"]):
             k = r["source_user_id"]
@@ -104,6 +111,7 @@ class Model:
             else:
                 marks["u"] += 1
                 new["u"] += 1
+                new_keys.append(("store_users", k, r["_seq"], marks["u"]))
                 U[k] = {"user_id": marks["u"], "source_user_id": k, **vals}
         seen, resolved_keys, keys = set(), set(), set()
         for r in sorted(os_, key=lambda r: r["_seq"]):
@@ -111,13 +119,20 @@ class Model:
                 continue
             seen.add(r["_seq"])
             k = r["source_order_id"]
+            base = (r["batch_id"], r["_seq"], k, r["source_user_id"], r["source_product_id"])
             if k is None:
+                rejected.append(base + ("null_key",))
                 continue
             keys.add(k)
             u, p = U.get(r["source_user_id"]), P.get(r["source_product_id"])
             if u is None or p is None:
+                reason = ("unknown_user_and_product" if u is None and p is None
+                          else "unknown_user" if u is None else "unknown_product")
+                rejected.append(base + (reason,))
                 continue
             resolved_keys.add(k)
+            resolved.append((r["_seq"], r["batch_id"], k, r["source_user_id"], r["source_product_id"],
+                             u["user_id"], p["product_id"], r["order_date"], r["quantity"]))
             vals = {"source_user_id": r["source_user_id"], "source_product_id": r["source_product_id"],
                     "user_id": u["user_id"], "product_id": p["product_id"],
                     "order_date": r["order_date"], "quantity": r["quantity"]}
@@ -126,6 +141,7 @@ class Model:
             else:
                 marks["o"] += 1
                 new["o"] += 1
+                new_keys.append(("store_orders", k, r["_seq"], marks["o"]))
                 O[k] = {"order_id": marks["o"], "source_order_id": k, **vals}
         # Constraint check on rows inserted or changed by this batch.
         bp, bu, bo = before
@@ -147,14 +163,17 @@ class Model:
             if bo.get(k) != r:
                 if any(r[c] is None for c in r) or r["quantity"] <= 0:
                     bad = True
-        if bad:
+        if bad and enforce:
             return False, {"new_users": 0, "new_products": 0, "new_orders": 0, "rejected_orders": 0}
         self.products, self.users, self.orders, self.marks = P, U, O, marks
+        self.resolved += resolved
+        self.rejected += rejected
+        self.new_keys += new_keys
         return True, {"new_users": new["u"], "new_products": new["p"], "new_orders": new["o"],
                       "rejected_orders": len(keys - resolved_keys)}
 
 
-def run(folder: str, gated: bool):
+def run(folder: str, gated: bool, enforce: bool = True):
     read = lambda n: pd.read_parquet(f"{folder}/{n}.parquet")
     m = Model(read("store_products"), read("store_users"), read("store_orders"))
     bp, bu, bo = read("batch_products"), read("batch_users"), read("batch_orders")
@@ -167,6 +186,6 @@ def run(folder: str, gated: bool):
         if failed:
             out.append((b, False, False, failed, 0, 0, 0, 0))
             continue
-        ok, c = m.apply(ps, us, os_)
+        ok, c = m.apply(ps, us, os_, enforce)
         out.append((b, True, ok, [], c["new_users"], c["new_products"], c["new_orders"], c["rejected_orders"]))
     return out, m

@@ -197,3 +197,65 @@ def batch_counts(result: MergeResult) -> DataFrame:
     return out.select("batch_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                     for c in ("new_users", "new_products", "new_orders",
                                               "rejected_orders")])
+
+
+def merged_dimensions(star: Star, feeds: Feeds, batches: Column | None = None,
+                      marks: dict[str, int] | None = None) -> tuple[Upserted, Upserted, Feeds]:
+    """Products and users after applying the selected batches, with ``_since``."""
+    marks = marks or {}
+    recs = applied_records(feeds, batches)
+    prod = upsert(star.products, newest_per_key(recs.products, "source_product_id", PRODUCT_VALUES),
+                  "product_id", "source_product_id", PRODUCT_VALUES, marks.get("store_products"))
+    users = upsert(star.users, newest_per_key(recs.users, "source_user_id", USER_VALUES),
+                   "user_id", "source_user_id", USER_VALUES, marks.get("store_users"))
+    return prod, users, recs
+
+
+def rejected_orders(resolved: DataFrame) -> DataFrame:
+    """Order records that resolve to no stored row, with the reason.
+
+    Columns: batch_id, _seq, source_order_id, source_user_id, source_product_id, reason
+    ('null_key', 'unknown_user', 'unknown_product' or 'unknown_user_and_product').
+    """
+    reason = (F.when(F.col("source_order_id").isNull(), F.lit("null_key"))
+              .when(~F.col("_user_ok") & ~F.col("_product_ok"), F.lit("unknown_user_and_product"))
+              .when(~F.col("_user_ok"), F.lit("unknown_user"))
+              .otherwise(F.lit("unknown_product")))
+    return (resolved.where(~F.col("resolved"))
+            .select("batch_id", "_seq", "source_order_id", "source_user_id", "source_product_id",
+                    reason.alias("reason")))
+
+
+def touched_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Months whose stored order rows a merge inserts, changes or moves.
+
+    Compares two versions of the order table by source_order_id.  Inserted rows
+    count in ``inserted`` for their month; changed rows count in
+    ``changed_in`` for their new month and ``changed_out`` for their old one.
+    """
+    values = ["order_id"] + ORDER_VALUES
+    b = before.select("source_order_id", F.struct(*values).alias("_old"))
+    a = after.select("source_order_id", F.struct(*values).alias("_new"))
+    j = a.join(b, "source_order_id", "left")
+    differs = reduce_or([~F.col("_new")[v].eqNullSafe(F.col("_old")[v]) for v in values])
+    inserted = j.where(F.col("_old").isNull()).select(
+        F.trunc(F.col("_new.order_date").cast("date"), "month").alias("month"),
+        F.lit(1).alias("inserted"), F.lit(0).alias("changed_in"), F.lit(0).alias("changed_out"))
+    changed = j.where(F.col("_old").isNotNull() & differs)
+    moved_in = changed.select(F.trunc(F.col("_new.order_date").cast("date"), "month").alias("month"),
+                              F.lit(0).alias("inserted"), F.lit(1).alias("changed_in"),
+                              F.lit(0).alias("changed_out"))
+    moved_out = changed.select(F.trunc(F.col("_old.order_date").cast("date"), "month").alias("month"),
+                               F.lit(0).alias("inserted"), F.lit(0).alias("changed_in"),
+                               F.lit(1).alias("changed_out"))
+    return (inserted.unionByName(moved_in).unionByName(moved_out)
+            .groupBy("month")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("inserted", "changed_in", "changed_out")])
+            .orderBy(F.col("month").asc_nulls_first()))
+
+
+def reduce_or(cols: list[Column]) -> Column:
+    out = cols[0]
+    for c in cols[1:]:
+        out = out | c
+    return out

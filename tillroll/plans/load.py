@@ -83,12 +83,7 @@ def load_and_publish(spark: SparkSession, star: Star, feeds: Feeds, store: Versi
     rejected = (outcome.merge.resolved.where(~F.col("resolved"))
                 .select("batch_id", "_seq", "source_order_id", "source_user_id",
                         "source_product_id"))
-    new_marks = dict(outcome.marks)
-    for table, df in (("store_products", outcome.merge.new_products),
-                      ("store_users", outcome.merge.new_users),
-                      ("store_orders", outcome.merge.new_orders)):
-        pass
-    store.write(outcome.star, new_marks,
+    store.write(outcome.star, outcome.marks,
                 {"batch_results": outcome.batches, "rejected_orders": rejected})
     published = store.read()
     return LoadOutcome(store.side_output("batch_results"), published, store.marks(),

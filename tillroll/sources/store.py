@@ -83,6 +83,9 @@ class VersionedStore:
         rows = self.spark.read.parquet(f"{self.version_path(version)}/_marks").collect()
         return {r.table_name: int(r.mark) for r in rows}
 
+    def has_side_output(self, name: str, version: int) -> bool:
+        return self._fs.exists(f"{self.version_path(version)}/{name}")
+
     def side_output(self, name: str, version: int | None = None) -> DataFrame:
         version = self.latest() if version is None else version
         return self.spark.read.parquet(f"{self.version_path(version)}/{name}")
@@ -100,11 +103,7 @@ class VersionedStore:
         for table in STORE_TABLES:
             df = star.table(table).select(*SCHEMAS[table].fieldNames())
             df.write.mode("errorifexists").parquet(f"{base}/{table}")
-        full_marks = {}
-        for table in STORE_TABLES:
-            surrogate = STORE_KEYS[table][0]
-            given = marks.get(table, 0)
-            full_marks[table] = given
+        full_marks = {t: int(marks.get(t, 0)) for t in STORE_TABLES}
         written_max = {}
         for table in STORE_TABLES:
             surrogate = STORE_KEYS[table][0]

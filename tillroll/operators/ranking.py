@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import shared_folder
+
 
 def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -31,6 +33,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str, kind: str = "r
     counts and the ranks come from the same partitioning.
     """
     spark = df.sparkSession
+    shared_folder(spark)  # checkpoint() below needs the shared folder
     n = num_partitions or _partitions(spark)
     local_fn = F.rank() if kind == "rank" else F.row_number()
     staged = (df.repartitionByRange(n, *order)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,13 +40,18 @@ def shared_folder(spark: SparkSession) -> str:
 
     Jobs that must write intermediate tables or new store versions without
     being told where put them in a fresh sub-folder of this one.  The folder
-    has to be visible to every executor, so a missing setting is an error
-    rather than a silent fallback to a machine-local directory.
+    has to be visible to every executor, so on a cluster a missing setting is
+    an error.  A single-machine ``local[...]`` session without the setting gets
+    a fresh scratch folder, since all its tasks share one disk.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         checkpoint = spark.sparkContext.getCheckpointDir()
         folder = checkpoint if checkpoint else None
+    if not folder and spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="tillroll-work-")
+        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.sparkContext.getCheckpointDir() or folder
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")

@@ -1,4 +1,4 @@
-"""Constraint and audit jobs against DuckDB reference SQL."""
+"""Constraint and audit jobs against DuckDB expected-result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Delete jobs against DuckDB reference SQL, and the effect on the published store."""
+"""Delete jobs against DuckDB expected-result SQL, and the effect on the published store."""
 
 import pytest
 

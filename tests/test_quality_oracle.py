@@ -1,4 +1,4 @@
-"""Quality-check jobs against DuckDB reference SQL."""
+"""Quality-check jobs against DuckDB expected-result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Report jobs against DuckDB reference SQL, on a scale sample and on the dirty copy."""
+"""Report jobs against DuckDB expected-result SQL, on a scale sample and on the dirty copy."""
 
 import pytest
 

@@ -36,7 +36,7 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return con.load_audit(read_star(spark, folder))
 
 
-# Reference SQL for the jobs above (DuckDB, stored tables as views).
+# Expected-result SQL for the jobs above (DuckDB, stored tables as views).
 
 CONSTRAINT_NOT_NULL_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, "

@@ -117,7 +117,7 @@ def delete_products_restrict(spark: SparkSession, folder: str) -> DataFrame:
     return store.side_output("requests")
 
 
-# Reference SQL for the delete jobs (DuckDB, tables as views).
+# Expected-result SQL for the delete jobs (DuckDB, tables as views).
 
 DELETE_USERS_CASCADE_SQL = """
 SELECT r.request_id, r.source_user_id, u.user_id,

@@ -69,7 +69,7 @@ def touched_months(spark: SparkSession, folder: str) -> DataFrame:
     return m.touched_months(star.orders, merged.star.orders)
 
 
-# Reference SQL for the conform jobs (DuckDB, feeds as views).  The price is
+# Expected-result SQL for the conform jobs (DuckDB, feeds as views).  The price is
 # read through its shortest decimal text, as the Spark cast does.
 
 CONFORM_PRODUCTS_SQL = """

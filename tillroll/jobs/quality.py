@@ -44,7 +44,7 @@ def cross_scope_references(spark: SparkSession, folder: str) -> DataFrame:
                                     read_table(spark, folder, "store_products"))
 
 
-# Reference SQL for the jobs above (DuckDB, feeds and stored tables as views).
+# Expected-result SQL for the jobs above (DuckDB, feeds and stored tables as views).
 
 BATCHES_SQL = """
 SELECT batch_id FROM batch_products UNION SELECT batch_id FROM batch_users

@@ -104,7 +104,7 @@ def filtered_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return dash.filtered_top_customers(s.users, s.orders, s.products, EXAMPLE_FILTER)
 
 
-# Reference SQL for the jobs above, written for DuckDB over the stored tables
+# Expected-result SQL for the jobs above, written for DuckDB over the stored tables
 # registered as views under their own names.  Tests compare each job with it.
 # Ratios use whole-number arithmetic: round(a / b) half away from zero is
 # sign * ((2|a| + |b|) // (2|b|)).

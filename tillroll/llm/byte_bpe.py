@@ -35,7 +35,7 @@ _NONE = np.int64(1) << np.int64(62)
 class BytePairCodec:
     """Encoder and decoder for a file of token ranks, one ``base64-token rank`` pair per line."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, remember: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, remember: int = 1_000_000):
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
@@ -45,6 +45,10 @@ class BytePairCodec:
                  if token[:i] in ranks and token[i:] in ranks}
         self._pairs = np.array(sorted(pairs), np.int64)
         self._merged = np.array([pairs[p] for p in self._pairs.tolist()], np.int64)
+        # Ranks of all pairs of single bytes, where every piece starts; row and column 256 stand for "no neighbour".
+        self._byte_pairs = np.full((257, 257), _NONE)
+        left, right = np.divmod(np.arange(1 << 16), 256)
+        self._byte_pairs[:256, :256] = self._ranks(self._byte_ids[left], self._byte_ids[right]).reshape(256, 256)
         self._split = regex.compile(pattern)
         self._remember = remember
         self._after_space: dict[str, bytes] = {}
@@ -65,13 +69,14 @@ class BytePairCodec:
         count = len(pieces)
         lengths = np.fromiter(map(len, pieces), np.int64, count)
         inside = np.arange(leaves) < lengths[:, None]
-        ids = np.full((count, leaves + 1), -1, np.int64)  # the last column stands for "no neighbour"
-        ids[:, :-1][inside] = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        body = np.full((count, leaves + 1), 256, np.int64)  # the last column stands for "no neighbour"
+        body[:, :-1][inside] = np.frombuffer(b"".join(pieces), np.uint8)
+        ids = np.append(self._byte_ids, -1)[body]
         after = np.tile(np.arange(1, leaves + 2), (count, 1))
         after[np.arange(count), lengths - 1] = leaves
         before = np.tile(np.arange(-1, leaves), (count, 1))
         tree = np.full((count, 2 * leaves), _NONE, np.int64)
-        ranks = self._ranks(ids[:, :-1], ids[:, 1:])
+        ranks = self._byte_pairs[body[:, :-1], body[:, 1:]]
         places = np.arange(leaves)
         tree[:, leaves:] = np.where(ranks < _NONE, ranks * leaves + places, _NONE)
         node = leaves
@@ -80,30 +85,35 @@ class BytePairCodec:
             tree[:, half:node] = np.minimum(tree[:, node:2 * node:2], tree[:, node + 1:2 * node:2])
             node = half
 
-        def put(rows: np.ndarray, where: np.ndarray, values: np.ndarray) -> None:
-            node = where + leaves
-            tree[rows, node] = values
-            for _ in range(leaves.bit_length() - 1):
-                node = node >> 1
-                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+        # The trees and lists as flat arrays: one index names the piece and the place.
+        flat_tree, flat_ids, flat_after, flat_before = tree.ravel(), ids.ravel(), after.ravel(), before.ravel()
+        levels = leaves.bit_length() - 1
 
-        def ranked(rows: np.ndarray, where: np.ndarray, following: np.ndarray) -> np.ndarray:
-            found = self._ranks(ids[rows, where], ids[rows, following])
+        def ranked(list_row: np.ndarray, where: np.ndarray, following: np.ndarray) -> np.ndarray:
+            found = self._ranks(flat_ids.take(list_row + where), flat_ids.take(list_row + following))
             return np.where(found < _NONE, found * leaves + where, _NONE)
 
         rows = np.flatnonzero(tree[:, 1] < _NONE)
         while len(rows):
-            rank, where = np.divmod(tree[rows, 1], leaves)
-            gone = after[rows, where]
-            following = after[rows, gone]
-            ids[rows, where], ids[rows, gone] = rank, -1
-            after[rows, where], before[rows, following] = following, where
-            put(rows, gone, np.full(len(rows), _NONE))
-            put(rows, where, ranked(rows, where, following))
-            ahead = before[rows, where]
-            some = ahead >= 0
-            put(rows[some], ahead[some], ranked(rows[some], ahead[some], where[some]))
-            rows = rows[tree[rows, 1] < _NONE]
+            tree_row, list_row = rows * (2 * leaves), rows * (leaves + 1)
+            best = flat_tree.take(tree_row + 1)
+            rank, where = best >> levels, best & (leaves - 1)
+            gone = flat_after.take(list_row + where)
+            following = flat_after.take(list_row + gone)
+            ahead = flat_before.take(list_row + where)
+            flat_ids[list_row + where], flat_ids[list_row + gone] = rank, -1
+            flat_after[list_row + where], flat_before[list_row + following] = following, where
+            flat_tree[tree_row + leaves + gone] = _NONE
+            flat_tree[tree_row + leaves + where] = ranked(list_row, where, following)
+            some = np.flatnonzero(ahead >= 0)
+            ahead = ahead[some]
+            flat_tree[tree_row[some] + leaves + ahead] = ranked(list_row[some], ahead, where[some])
+            tree_row, node = np.concatenate([tree_row, tree_row, tree_row[some]]), np.concatenate([gone, where, ahead]) + leaves
+            for _ in range(levels):
+                node = node >> 1
+                child = tree_row + 2 * node
+                flat_tree[tree_row + node] = np.minimum(flat_tree.take(child), flat_tree.take(child + 1))
+            rows = rows[flat_tree.take(rows * (2 * leaves) + 1) < _NONE]
         live = ids[:, :-1] >= 0
         packed, ends = ids[:, :-1][live].astype("<u4").tobytes(), np.cumsum(live.sum(axis=1)) * 4
         return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
@@ -116,7 +126,7 @@ class BytePairCodec:
             if piece:
                 groups.setdefault(max(2, 1 << (len(piece) - 1).bit_length()), []).append(i)
         for leaves, members in groups.items():
-            step = max(1, (1 << 18) // leaves)
+            step = max(1, (1 << 16) // leaves)
             for a in range(0, len(members), step):
                 part = members[a:a + step]
                 for i, ids in zip(part, self._merge([pieces[i] for i in part], leaves), strict=True):

@@ -135,9 +135,9 @@ def words(body: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(lowered, starts, stops, hashes, np.searchsorted(starts, offsets))
 
 
-def text_words(column: pa.Array) -> Iterator[tuple[int, int, Words]]:
+def text_words(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
     """The words of a text column, slice by slice, with the range of rows of each slice."""
     body, offsets = utf8(column)
-    for start, stop in slices(offsets):
+    for start, stop in slices(offsets, limit):
         part = offsets[start:stop + 1]
         yield start, stop, words(body[part[0]:part[-1]], part - part[0])

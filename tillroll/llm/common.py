@@ -71,11 +71,11 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about ``limit`` bytes each, one row at least."""
+    """Ranges of at most 4,096 rows that hold about ``limit`` bytes each, one row at least."""
     start, rows = 0, len(offsets) - 1
     while start < rows:
         stop = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
-        stop = min(rows, max(stop, start + 1))
+        stop = min(rows, start + 4096, max(stop, start + 1))
         yield start, stop
         start = stop
 

@@ -9,11 +9,11 @@ the sums, in a memory of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import Words, hash_bucket, table, text_words
@@ -194,34 +194,30 @@ def train(docs: DataFrame, max_documents: int = 4000, max_words: int = 40_000) -
     return network
 
 
-def label_documents(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score``, the share of probability that the language gets.
+def language_of(text: Column, network: ByteNetwork) -> Column:
+    """``lang_pred`` and ``score``, the language's share of probability, as a struct.
 
     Every whole text is read.  A text that is null or has no letter is ``und``
     with score 0, as is every text when nothing was learnt.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)  # a few thousand weights
+    shared = SparkSession.active().sparkContext.broadcast(network)  # a few thousand weights
 
-    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang_pred string, score double")
+    def label(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         labels, names = WordLabels(shared.value), np.array([*shared.value.languages, UNKNOWN], object)
-        for batch in batches:
-            found = [labels.document_sums(words) for _, _, words in text_words(batch.column(1), 4 << 20)]
+        for column in texts:
+            found = [labels.document_sums(words) for _, _, words in text_words(column, 4 << 20)]
             sums = np.concatenate([*found, np.zeros((0, len(names) - 1))])
             total = sums.sum(axis=1)
-            sure = total > 0
-            best = np.full(len(sums), len(names) - 1)
-            score = np.zeros(len(sums))
-            best[sure] = sums[sure].argmax(axis=1) if sure.any() else 0
-            score[sure] = np.clip(sums[sure].max(axis=1) / total[sure], 0, 1) if sure.any() else 0
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names[best].tolist(), pa.string()), pa.array(score), batch.column(2)],
-                ["doc_id", "lang_pred", "score", "letters"])
-
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
-    labelled = docs.select("doc_id", "text", letters).mapInArrow(
-        label, "doc_id bigint, lang_pred string, score double, letters boolean")
-    return labelled.select("doc_id", F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-                           F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"))
+            best, score = np.full(len(sums), len(names) - 1), np.zeros(len(sums))
+            sure = np.flatnonzero(total > 0)
+            if len(sure):
+                best[sure] = sums[sure].argmax(axis=1)
+                score[sure] = np.clip(sums[sure].max(axis=1) / total[sure], 0, 1)
+            yield pa.StructArray.from_arrays([pa.array(names[best].tolist(), pa.string()), pa.array(score)], ["lang_pred", "score"])
+
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return F.when(text.rlike(r"\p{L}"), label(text)).otherwise(unknown)
 
 
 def learning_documents(docs: DataFrame) -> DataFrame:
@@ -232,6 +228,7 @@ def learning_documents(docs: DataFrame) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document, by a network that never saw the held-out third."""
     docs = table(sf_dir, "documents", spark)
-    labelled = label_documents(docs, train(learning_documents(docs)))
+    network = train(learning_documents(docs))
     held_out = F.coalesce(hash_bucket(F.col("doc_id"), 3) == 1, F.lit(False))
-    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), network).alias("of")).select(
+        "doc_id", "held_out", "of.lang_pred", "of.score")

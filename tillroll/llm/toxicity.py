@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import Words, hash_bucket, mix, table, text_words
@@ -24,6 +24,7 @@ DISCOUNT = 0.75
 SLOT_BITS = 22
 TOP_WORDS = 3
 TELLING = 0.2
+TOXIC = 0.7
 START = 1  # stands before the first letter of a word
 _BYTE = np.uint64(8)
 
@@ -165,34 +166,30 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_gra
               .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
               .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(max_grams).toPandas())
     model = ToxicityModel(counts["gram"].to_numpy(np.int64).view(np.uint64), counts["toxic"], counts["ordinary"])
-    held = _evidence(texts.where("held").select("toxic", "text"), "toxic", "int", model).toPandas()
-    model.calibrate(np.array(held["evidence"].tolist()), held["toxic"].to_numpy(float))
-    return model
-
-
-def _evidence(rows: DataFrame, key: str, kind: str, model: ToxicityModel) -> DataFrame:
-    """``key`` and the evidence of each text, in the order of ``rows``; ``rows`` has the key and the text."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)  # a fixed-size table
+    shared = spark.sparkContext.broadcast(model)
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.evidence(words) for _, _, words in text_words(batch.column(1))]
-            evidence = np.concatenate(found) if found else np.zeros((0, TOP_WORDS + 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(evidence.tolist(), pa.list_(pa.float64())), pa.array(shared.value.score(evidence))],
-                [key, "evidence", "score"])
+            for start, stop, words in text_words(batch.column(1)):
+                evidence = pa.array(shared.value.evidence(words).tolist(), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], evidence], ["toxic", "evidence"])
 
-    return rows.mapInArrow(weigh, f"{key} {kind}, evidence array<double>, score double")
+    held = texts.where("held").select("toxic", "text").mapInArrow(weigh, "toxic int, evidence array<double>").toPandas()
+    model.calibrate(np.array(held["evidence"].tolist()), held["toxic"].to_numpy(float))
+    return model
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """``doc_id``, ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on.
+def toxicity_of(text: Column, model: ToxicityModel) -> Column:
+    """Score from 0 to 1 of every whole text; a null or empty one gets the score that stands for no evidence."""
+    shared = SparkSession.active().sparkContext.broadcast(model)  # a fixed-size table
 
-    Every whole text is scored; a null or empty text has no evidence and gets
-    the score that stands for none.
-    """
-    scored = _evidence(docs.select("doc_id", "text"), "doc_id", "bigint", model)
-    return scored.select("doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            found = [shared.value.score(shared.value.evidence(words)) for _, _, words in text_words(column)]
+            yield pa.array(np.concatenate([*found, np.zeros(0)]))
+
+    return score(text)
 
 
 def learning_labels(labels: DataFrame) -> DataFrame:
@@ -204,5 +201,6 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of the held-out third."""
     docs = table(sf_dir, "documents", spark)
     model = train(docs, learning_labels(table(sf_dir, "labels", spark)))
-    return score_documents(docs, model).select(
-        "doc_id", F.coalesce(hash_bucket(F.col("doc_id"), 3) == 1, F.lit(False)).alias("held_out"), "score", "predicted")
+    held_out = F.coalesce(hash_bucket(F.col("doc_id"), 3) == 1, F.lit(False))
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity_of(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC).cast("int"))

@@ -4,7 +4,7 @@ A document is the set of its word shingles, sketched by the smallest hash in
 each of 128 ranges.  In each of several independent trees, documents branch by
 selected sketch values: those that share a value meet in a node.  The members
 of a small node are compared with each other.  A large node is split further
-by more values, and its members are also compared with two of its own, so a
+by more values, and its members are also compared with twelve of its own, so a
 huge group of copies is tied together without comparing all its pairs.
 
 Sketches only propose links.  A link counts once the full sets confirm it.
@@ -24,9 +24,11 @@ from tillroll.llm.common import Words, mix, staged, table, text_words
 from tillroll.llm.components import connected_components
 
 BINS = 128
-TREES = 8
+TREES = 12
 LEVELS = 4
 SMALL_NODE = 24
+CHOSEN = 12  # members of a large node that all others are compared with
+PARTS = 8
 SLACK = 0.12  # how far a sketch may fall short of the wanted similarity: over three standard errors
 _SHINGLE_BITS = np.uint64(52)
 _FACTORS = np.random.default_rng(42).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
@@ -97,7 +99,8 @@ def sketch_documents(docs: DataFrame, size: int) -> DataFrame:
                 same = mix(np.diff(sums[firsts]) + np.diff(firsts).astype(np.uint64))
                 values = sketches(shingles, firsts)
                 trees = np.arange(TREES)
-                paths = mix(values[:, trees * (BINS // TREES)] + _FACTORS[trees])
+                step = BINS // TREES  # the first two choices at once: one value alone is shared by chance too often
+                paths = mix(values[:, trees * step] + mix(values[:, trees * step + step // 2] ^ _FACTORS[trees]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[start:stop], pa.array(np.diff(firsts)), _signed(same),
                      pa.ListArray.from_arrays(np.arange(len(paths) + 1, dtype=np.int32) * TREES, _signed(paths.ravel())),
@@ -135,7 +138,7 @@ def _compare_small(least: float) -> Callable[[Iterable[pa.RecordBatch]], Iterato
 
 
 def _branch(least: float, level: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare members of large nodes with two chosen ones, and send them on to two nodes each."""
+    """Compare members of large nodes with the chosen ones, and send each on to a smaller node."""
     def branch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
@@ -143,19 +146,18 @@ def _branch(least: float, level: int) -> Callable[[Iterable[pa.RecordBatch]], It
             path, member = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
             sketch = _sketch(batch.column(2))
             nothing = pa.nulls(len(path), pa.int64())
-            for chosen, marks in ((3, 4), (5, 6)):
-                other = batch.column(chosen).to_numpy()
-                like = (sketch == _sketch(batch.column(marks))).mean(axis=1)
-                good = (like >= least) & (other != member)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(member[good]), pa.array(other[good]), pa.array(like[good]), nothing[:int(good.sum())]],
-                    ["a", "b", "likeness", "path"])
-            for turn in range(2):
-                coordinate = (mix(path + _FACTORS[2 * level + turn + 8]) % np.uint64(BINS)).astype(np.int64)
-                value = sketch[np.arange(len(path)), coordinate].astype(np.uint64)
-                child = mix(path ^ mix(value * np.uint64(BINS) + coordinate.astype(np.uint64)))
-                yield pa.RecordBatch.from_arrays([pa.array(member), nothing, pa.nulls(len(path), pa.float64()), _signed(child)],
-                                                 ["a", "b", "likeness", "path"])
+            others = batch.column(3).flatten().to_numpy().reshape(len(path), CHOSEN)
+            marks = _sketch(batch.column(4).flatten()).reshape(len(path), CHOSEN, BINS)
+            like = np.stack([(sketch == marks[:, i]).mean(axis=1) for i in range(CHOSEN)], axis=1)
+            row, which = np.nonzero((like >= least) & (others != member[:, None]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(member[row]), pa.array(others[row, which]), pa.array(like[row, which]), pa.nulls(len(row), pa.int64())],
+                ["a", "b", "likeness", "path"])
+            coordinate = (mix(path + _FACTORS[level + TREES]) % np.uint64(BINS)).astype(np.int64)
+            value = sketch[np.arange(len(path)), coordinate].astype(np.uint64)
+            child = mix(path ^ mix(value * np.uint64(BINS) + coordinate.astype(np.uint64)))
+            yield pa.RecordBatch.from_arrays([pa.array(member), nothing, pa.nulls(len(path), pa.float64()), _signed(child)],
+                                             ["a", "b", "likeness", "path"])
 
     return branch
 
@@ -166,23 +168,23 @@ def candidate_links(members: DataFrame, least: float) -> DataFrame:
     rows = members.select("member", F.explode("paths").alias("path"))
     found = []
     for level in range(LEVELS):
-        turn = F.struct(F.xxhash64("member"), "member")
-        other = F.struct(F.xxhash64("path", "member"), "member")
-        nodes = staged(rows.groupBy("path").agg(F.count("*").alias("n"), F.min(turn).getField("member").alias("first"),
-                                                F.min(other).getField("member").alias("second")).where("n > 1"), "nodes")
+        # The first is the same wherever a group of copies meets; the others differ from node to node.
+        turns = [F.xxhash64("member"), *(F.xxhash64(F.lit(i), "path", "member") for i in range(1, CHOSEN))]
+        chosen = F.array(*(F.min(F.struct(turn.alias("turn"), "member")).getField("member") for turn in turns))
+        nodes = staged(rows.groupBy("path").agg(F.count("*").alias("n"), chosen.alias("chosen")).where("n > 1"), "nodes")
         small = (rows.join(nodes.where(F.col("n") <= SMALL_NODE).select("path"), "path").join(sketched, "member")
                  .select("path", "member", "sketch").repartition("path").sortWithinPartitions("path"))
         found.append(staged(small.mapInArrow(_compare_small(least), "a bigint, b bigint, likeness double"), "pairs"))
         large = nodes.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
             break
-        for name in ("first", "second"):
-            large = large.join(sketched.select(F.col("member").alias(name), F.col("sketch").alias(f"{name}_sketch")), name)
-        # A node may hold most of the members: its one row goes to 32 parts of them.
-        parts = F.pmod(F.xxhash64(F.lit(5), "member"), F.lit(32))
-        large = large.withColumn("part", F.explode(F.expr("sequence(0L, 31L)")))
-        wide = (rows.join(sketched, "member").withColumn("part", parts).join(large, ["path", "part"])
-                .select("path", "member", "sketch", "first", "first_sketch", "second", "second_sketch"))
+        of_node = large.select("path", F.explode("chosen").alias("member")).join(sketched, "member").groupBy("path").agg(
+            F.collect_list(F.struct("member", "sketch")).alias("chosen"))
+        # A node may hold most of the members: what is known of it goes to several parts of them.
+        part = F.pmod(F.xxhash64(F.lit(5), "member"), F.lit(PARTS))
+        of_node = of_node.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+        wide = (rows.join(sketched, "member").withColumn("part", part).join(of_node, ["path", "part"])
+                .select("path", "member", "sketch", F.col("chosen.member").alias("others"), F.col("chosen.sketch").alias("marks")))
         branched = staged(wide.mapInArrow(_branch(least, level), "a bigint, b bigint, likeness double, path bigint"), "branches")
         found.append(branched.where("path is null").drop("path"))
         rows = branched.where("path is not null").select(F.col("a").alias("member"), "path").distinct()
@@ -244,7 +246,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                      .select("same", F.col("best.doc_id").alias("member"), "best.paths", "best.sketch"), "members")
     pairs = staged(candidate_links(members, percent / 100 - SLACK), "pairs")
     linked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(full_sets(docs.select("doc_id", "text").join(linked, "doc_id"), shingle_words).dropDuplicates(["member"]), "sets")
+    # A merge join at every size: the texts are dealt out once, however many are linked.
+    texts = docs.select("doc_id", "text").join(linked.hint("merge"), "doc_id")
+    sets = staged(full_sets(texts, shingle_words).dropDuplicates(["member"]), "sets")
     # First each member's likeliest link and the one to the member that large nodes share; then
     # whatever could still join two groups.  Links inside a group change nothing.
     ends = pairs.union(pairs.select("b", "a", "likeness"))

@@ -21,7 +21,7 @@ from tillroll.llm.common import Words, hash_bucket, mix, table, text_words
 
 ORDER = 8
 DISCOUNT = 0.75
-SLOT_BITS = 22
+SLOT_BITS = 20
 TOP_WORDS = 3
 TELLING = 0.2
 TOXIC = 0.7
@@ -116,7 +116,7 @@ class ToxicityModel:
         out[some, -1] = np.add.reduceat(telling, words.firsts[:-1][some]) / np.diff(words.firsts)[some]
         return out
 
-    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray, penalty: float = 0.1) -> None:
+    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray, penalty: float = 1.0) -> None:
         """Fit a logistic regression of the label on the evidence, by Newton's method."""
         if not len(evidence):
             return
@@ -133,7 +133,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_grams: int = 1_000_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_grams: int = 250_000) -> ToxicityModel:
     """Fit the model on at most ``max_documents`` labelled documents of each class, chosen by hash.
 
     ``labels`` has ``doc_id`` and ``toxic``; a document with several labels is

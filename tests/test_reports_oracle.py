@@ -7,10 +7,6 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     (jobs.sales_kpis, jobs.SALES_KPIS_SQL),
-    (jobs.customer_ltv, jobs.CUSTOMER_LTV_SQL),
-    (jobs.customer_value_all, jobs.CUSTOMER_VALUES_SQL),
-    (jobs.cohort_retention, jobs.COHORT_RETENTION_SQL),
-    (jobs.cohort_heatmap, jobs.COHORT_HEATMAP_SQL),
     (jobs.category_performance, jobs.CATEGORY_PERFORMANCE_SQL),
     (jobs.category_revenue_share, jobs.CATEGORY_REVENUE_SHARE_SQL),
     (jobs.order_date_bounds, jobs.ORDER_DATE_BOUNDS_SQL),

@@ -14,7 +14,8 @@ from tillroll.operators.dashboard import ALL, monthly_trend
 from tillroll.plans import store_jobs
 from tillroll.plans.load import as_direct, load_and_publish
 from tillroll.session import new_work_folder
-from tillroll.sources.store import VersionedStore, store_marks
+from tillroll.sources.schemas import STORE_TABLES
+from tillroll.sources.store import VersionedStore, has_table, store_marks
 from tillroll.sources.tables import read_feeds, read_star, read_table
 
 
@@ -41,10 +42,12 @@ def direct_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     return as_direct(out.batches)
 
 
-def resume_batch_load(spark: SparkSession, folder: str) -> DataFrame:
+def resume_batch_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """A restartable gated load: re-running it on the same store location finishes the load
-    exactly once, ignoring folders a stopped attempt left without a completion marker."""
-    store = _store(spark, "resumable-load")
+    exactly once, ignoring folders a stopped attempt left without a completion marker.
+
+    ``root`` is that location; without one, the load starts in a new folder."""
+    store = VersionedStore(spark, root) if root else _store(spark, "resumable-load")
     return store_jobs.resume_load(spark, store, read_star(spark, folder), read_feeds(spark, folder))
 
 
@@ -80,10 +83,8 @@ def merged_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def init_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the store from the tables in ``folder``, keeping their rows."""
-    star = read_star(spark, folder)
-    existing = {"store_products": star.products, "store_users": star.users,
-                "store_orders": star.orders}
+    """Create the store from the tables in ``folder``, keeping their rows; missing tables become empty ones."""
+    existing = {name: read_table(spark, folder, name) for name in STORE_TABLES if has_table(spark, folder, name)}
     return store_jobs.init_store(spark, _store(spark, "init"), existing, reset=False)
 
 

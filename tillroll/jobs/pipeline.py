@@ -7,46 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.jobs.reports import EXAMPLE_FILTER
 from tillroll.plans import pipeline
 from tillroll.session import new_work_folder
-from tillroll.sources.generate import generate_orders, generate_products, generate_users
 from tillroll.sources.store import VersionedStore
-from tillroll.sources.tables import read_star, read_table
+from tillroll.sources.tables import read_star
 
-# Batch size of the generate-and-load jobs: one user per ten stored users and
-# eight orders per user, the proportions of the project's default run.
-SEED = 42
-
-
-def _sizes(spark: SparkSession, folder: str) -> tuple[int, int]:
-    users = read_table(spark, folder, "store_users").count()
-    n = max(users // 10, 1)
-    return n, 8 * n
-
-
-def generate_products_job(spark: SparkSession, folder: str) -> DataFrame:
-    return generate_products(spark, SEED)
-
-
-def generate_users_job(spark: SparkSession, folder: str) -> DataFrame:
-    n, _ = _sizes(spark, folder)
-    return generate_users(spark, n, SEED)
-
-
-def generate_orders_job(spark: SparkSession, folder: str) -> DataFrame:
-    n, m = _sizes(spark, folder)
-    return generate_orders(spark, n, m, SEED)
+# Size and seed of the generated batch.
+USERS, ORDERS, SEED = 100_000, 800_000, 42
 
 
 def generate_and_load(spark: SparkSession, folder: str) -> DataFrame:
-    n, m = _sizes(spark, folder)
     store = VersionedStore(spark, new_work_folder(spark, "generated-load"))
-    return pipeline.generate_and_load(spark, store, read_star(spark, folder), n, m, SEED)
+    return pipeline.generate_and_load(spark, store, read_star(spark, folder), USERS, ORDERS, SEED)
 
 
 def generate_gate_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """The end-to-end run; returns its four reports as (report, row as JSON)."""
-    n, m = _sizes(spark, folder)
     store = VersionedStore(spark, new_work_folder(spark, "pipeline"))
-    out = pipeline.generate_gate_load_report(spark, store, read_star(spark, folder), n, m, SEED)
+    out = pipeline.generate_gate_load_report(spark, store, read_star(spark, folder), USERS, ORDERS, SEED)
     return pipeline.panels_as_rows(out)
 
 

@@ -123,45 +123,6 @@ SELECT total_orders, active_customers, total_revenue,
 FROM t
 """
 
-CUSTOMER_VALUES_SQL = """
-WITH v AS (
-  SELECT u.user_id, u.name, u.email, count(o.order_id) AS total_orders,
-         CAST(sum(o.quantity) AS BIGINT) AS total_items_bought,
-         CAST(sum(o.quantity * p.price) AS DECIMAL(38,2)) AS lifetime_value_ltv
-  FROM store_users u JOIN store_orders o ON u.user_id = o.user_id
-  JOIN store_products p ON o.product_id = p.product_id
-  GROUP BY u.user_id, u.name, u.email)
-SELECT *, CAST(rank() OVER (ORDER BY lifetime_value_ltv DESC NULLS LAST) AS INTEGER) AS customer_rank
-FROM v
-"""
-
-CUSTOMER_LTV_SQL = CUSTOMER_VALUES_SQL + """
-ORDER BY lifetime_value_ltv DESC NULLS LAST, user_id LIMIT 10
-"""
-
-COHORT_RETENTION_SQL = """
-WITH c AS (SELECT user_id, CAST(date_trunc('month', registration_date) AS DATE) AS cohort
-           FROM store_users WHERE registration_date IS NOT NULL),
-s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort),
-a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month
-      FROM store_orders),
-x AS (SELECT c.cohort, a.order_month, count(DISTINCT a.user_id) AS active_users
-      FROM a JOIN c ON a.user_id = c.user_id GROUP BY c.cohort, a.order_month)
-SELECT x.cohort, s.cohort_size,
-       CAST((year(x.order_month) - year(x.cohort)) * 12
-            + month(x.order_month) - month(x.cohort) AS INTEGER) AS month_number,
-       x.active_users,
-       CAST(((2 * 10000 * x.active_users + s.cohort_size) // (2 * s.cohort_size)) * 0.01
-            AS DECIMAL(38,2)) AS retention_rate_pct
-FROM x JOIN s ON x.cohort = s.cohort
-ORDER BY 1, 3 NULLS FIRST
-"""
-
-COHORT_HEATMAP_SQL = f"""
-SELECT strftime(cohort, '%Y-%m-%d') AS cohort, month_number, retention_rate_pct AS retention_pct
-FROM ({COHORT_RETENTION_SQL}) r
-"""
-
 CATEGORY_PERFORMANCE_SQL = """
 SELECT p.category, CAST(sum(o.quantity) AS BIGINT) AS units_sold,
        CAST(sum(o.quantity * p.price) AS DECIMAL(38,2)) AS revenue

@@ -104,17 +104,22 @@ def reset_and_reload(spark: SparkSession, store: VersionedStore, feeds: Feeds) -
 def resume_load(spark: SparkSession, store: VersionedStore, initial: Star, feeds: Feeds) -> DataFrame:
     """Finish a gated load into ``store`` that may have been stopped at any point.
 
-    The load publishes one version holding the merged tables and the
-    per-batch results.  If a completed version already records results for
-    every batch of ``feeds``, those results are returned and nothing is
-    applied again; otherwise any unmarked folder of the stopped attempt is
-    ignored and the load runs in full from ``initial``, which yields exactly
-    the keys an uninterrupted run assigns.
+    Each load publishes one version holding the merged tables and the results
+    of its batches.  Batches that any completed version has results for are
+    never applied again, so what was deleted since stays deleted; the others
+    are loaded into the newest version with its key marks.  ``initial`` counts
+    only while no version is complete.
     """
-    latest = store.latest()
     wanted = {r.batch_id for r in batch_ids(feeds).collect()}
-    if latest is not None and store.has_side_output("batch_results", latest):
-        done = store.side_output("batch_results", latest)
-        if {r.batch_id for r in done.select("batch_id").collect()} == wanted:
-            return done
-    return load_and_publish(spark, initial, feeds, store, gated=True).batches
+    results = [store.side_output("batch_results", v) for v in store.versions() if store.has_side_output("batch_results", v)]
+    done = {r.batch_id for result in results for r in result.select("batch_id").collect()}
+    if wanted - done or not results:
+        left = Feeds(*(feed.where(~F.col("batch_id").isin(sorted(done))) if done else feed
+                       for feed in (feeds.products, feeds.users, feeds.orders)))
+        begun = store.latest() is not None
+        star, marks = (store.read(), store.marks()) if begun else (initial, store_marks(initial))
+        results.append(load_and_publish(spark, star, left, store, gated=True, marks=marks).batches)
+    out = results[0]
+    for more in results[1:]:
+        out = out.unionByName(more)
+    return out.where(F.col("batch_id").isin(sorted(wanted)))

@@ -19,7 +19,7 @@ from tillroll.sources.schemas import SCHEMAS, STORE_KEYS, STORE_TABLES
 from tillroll.sources.tables import Star
 
 MARKER = "_COMPLETE"
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6,})$")
 
 
 class _FS:
@@ -44,6 +44,11 @@ class _FS:
         self.fs.create(self.path(p), False).close()
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return _FS(spark, path).exists(path)
+
+
 class VersionedStore:
     """The versions of one stored star under ``root``."""
 

@@ -3,9 +3,11 @@
 The three feeds are read with Structured Streaming and unioned into one
 stream of (kind, batch_id, _seq, record) rows.  Each micro-batch is staged
 into ``<root>/staging/epoch=<n>`` (overwritten on retry, so a replayed epoch
-is harmless).  A batch is complete once every feed has delivered a record of
-a later batch, or when the feeds are exhausted; complete batches are decided
-in batch_id order.  Each decided batch is loaded against the newest store
+is harmless).  Each feed must number its records without gaps in ``_seq``,
+from 0 on and in batch order.  A batch is complete once every feed has a record
+of a later batch and no number below it is missing, or when the caller says that
+the feeds have ended; complete batches are decided in batch_id order.  A late
+second copy of a record that has arrived already cannot be told from none.  Each decided batch is loaded against the newest store
 version exactly as the batch loaders do, and an applied batch is published
 as a new store version whose side outputs hold the batch's result row, its
 quality report and the refreshed sales figures.  Refused batches get a
@@ -28,6 +30,7 @@ from tillroll.sources.schemas import BATCH_ORDERS, BATCH_PRODUCTS, BATCH_USERS
 from tillroll.sources.store import VersionedStore, _FS, store_marks
 from tillroll.sources.tables import Feeds, Star
 
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}  # the default keeps milliseconds only
 _KINDS = {"products": BATCH_PRODUCTS, "users": BATCH_USERS, "orders": BATCH_ORDERS}
 
 
@@ -47,7 +50,7 @@ def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
         s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
             feed_path(spark, folder, f"batch_{kind}"))
         parts.append(s.select(F.lit(kind).alias("kind"), "batch_id", "_seq",
-                              F.to_json(F.struct(*schema.fieldNames())).alias("record")))
+                              F.to_json(F.struct(*schema.fieldNames()), _JSON).alias("record")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -83,7 +86,7 @@ class StreamLoader:
         frames = []
         for kind, schema in _KINDS.items():
             frames.append(one.where(F.col("kind") == kind)
-                          .select(F.from_json("record", schema).alias("r")).select("r.*"))
+                          .select(F.from_json("record", schema, _JSON).alias("r")).select("r.*"))
         return Feeds(*frames)
 
     # -- decisions -------------------------------------------------------
@@ -110,10 +113,11 @@ class StreamLoader:
         staged = self._staged()
         if staged is None:
             return
-        tops = {r.kind: r.top for r in staged.groupBy("kind").agg(F.max("batch_id").alias("top")).collect()}
-        ids = sorted(r.batch_id for r in staged.select("batch_id").distinct().collect())
+        arrived = staged.groupBy("kind", "batch_id").agg(
+            F.min("_seq").alias("first"), F.count_distinct("_seq").alias("n")).orderBy("batch_id").collect()
+        ids = sorted({r.batch_id for r in arrived})
         done = self.decided()
-        horizon = min(tops.get(k, -1) for k in _KINDS)
+        horizon = min(self._complete_below([r for r in arrived if r.kind == k]) for k in _KINDS)
         for b in ids:
             if b in done:
                 continue
@@ -121,6 +125,16 @@ class StreamLoader:
                 break
             self._decide(staged, b)
 
+    @staticmethod
+    def _complete_below(batches: list) -> float:
+        """The first batch of a feed up to which no record is missing; the batches before it are complete."""
+        seen, horizon = 0, -1
+        for batch in batches:
+            if batch.first != seen:
+                break
+            horizon, seen = batch.batch_id, seen + batch.n
+        return horizon
+
     def _decide(self, staged: DataFrame, batch_id: int) -> None:
         feeds = self._feeds(staged, batch_id)
         star, marks = self.current()
@@ -150,9 +164,11 @@ class StreamLoader:
 
 
 def run_stream_load(spark: SparkSession, folder: str, root: str, initial: Star,
-                    gated: bool) -> StreamLoader:
+                    gated: bool, ended: bool = True) -> StreamLoader:
     """Read the feeds under ``folder`` as streams until exhausted, loading as batches complete.
 
+    ``ended`` says that nothing will follow; otherwise incomplete batches wait for the next run.
+
     ``root`` holds the store versions, staged records and the streaming
     checkpoint; running again with the same ``root`` resumes where it stopped.
     """
@@ -168,5 +184,5 @@ def run_stream_load(spark: SparkSession, folder: str, root: str, initial: Star,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    loader.advance(final=True)
+    loader.advance(final=ended)
     return loader

@@ -163,7 +163,10 @@ def _branch(least: float, level: int) -> Callable[[Iterable[pa.RecordBatch]], It
 
 
 def candidate_links(members: DataFrame, least: float) -> DataFrame:
-    """Pairs of members whose sketches agree in a share of at least ``least``, from all trees."""
+    """Pairs of members whose sketches agree in a share of at least ``least``, from all trees.
+
+    ``a`` has few partners, as many as its nodes hold or have chosen; ``b`` may have any number.
+    """
     sketched = members.select("member", "sketch")
     rows = members.select("member", F.explode("paths").alias("path"))
     found = []
@@ -174,7 +177,8 @@ def candidate_links(members: DataFrame, least: float) -> DataFrame:
         nodes = staged(rows.groupBy("path").agg(F.count("*").alias("n"), chosen.alias("chosen")).where("n > 1"), "nodes")
         small = (rows.join(nodes.where(F.col("n") <= SMALL_NODE).select("path"), "path").join(sketched, "member")
                  .select("path", "member", "sketch").repartition("path").sortWithinPartitions("path"))
-        found.append(staged(small.mapInArrow(_compare_small(least), "a bigint, b bigint, likeness double"), "pairs"))
+        compared = small.mapInArrow(_compare_small(least), "a bigint, b bigint, likeness double")
+        found.append(staged(compared.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "likeness"), "pairs"))
         large = nodes.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
             break
@@ -191,8 +195,22 @@ def candidate_links(members: DataFrame, least: float) -> DataFrame:
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
-    return (pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "likeness")
-            .groupBy("a", "b").agg(F.max("likeness").alias("likeness")))
+    return pairs.groupBy("a", "b").agg(F.max("likeness").alias("likeness"))
+
+
+def pairs_between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose members are in different groups; a member without a group is its own.
+
+    Groups are looked up once for each ``a``, and once for each ``b`` and group it
+    meets, so a huge group does not send all its pairs through a join.
+    """
+    group_of = {name: groups.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}")) for name in "ab"}
+    partners = pairs.groupBy("a").agg(F.collect_set("b").alias("partners")).join(group_of["a"], "a", "left")
+    met = staged(partners.select("a", F.coalesce("of_a", "a").alias("of_a"), F.explode("partners").alias("b")), "met")
+    apart = (met.select("b", "of_a").distinct().join(group_of["b"], "b", "left")
+             .where(F.col("of_a") != F.coalesce("of_b", "b")).select("b", "of_a"))
+    return (met.join(apart, ["b", "of_a"], "left_semi")
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
 def full_sets(texts: DataFrame, size: int) -> DataFrame:
@@ -259,9 +277,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     first = first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = staged(confirmed(first, sets, percent), "confirmed")
     groups = staged(connected_components(links), "groups")
-    side = {name: groups.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}")) for name in "ab"}
-    apart = (pairs.join(side["a"], "a", "left").join(side["b"], "b", "left")
-             .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b").join(first, ["a", "b"], "left_anti"))
+    apart = pairs_between_groups(pairs, groups).join(first, ["a", "b"], "left_anti")
     links = links.union(staged(confirmed(apart, sets, percent), "confirmed"))
     groups = connected_components(links).withColumnRenamed("id", "member")
     group_of = members.select("same", "member").join(groups, "member", "left").select(

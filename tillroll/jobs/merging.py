@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import merge as m
-from tillroll.sources.tables import read_feeds, read_star, read_table
+from tillroll.sources.tables import Feeds, Star, read_feeds, read_star, read_table
 
 
 def conform_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,19 +24,22 @@ def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
     return m.conform_orders(read_table(spark, folder, "batch_orders"))
 
 
+def _merged(spark: SparkSession, folder: str, merge: Callable[[Star, Feeds], m.Upserted]) -> DataFrame:
+    records = m.applied_records(read_feeds(spark, folder), None)
+    return merge(read_star(spark, folder), records).table.drop("_since")
+
+
 def upsert_products(spark: SparkSession, folder: str) -> DataFrame:
-    prod, _, _ = m.merged_dimensions(read_star(spark, folder), read_feeds(spark, folder))
-    return prod.table.drop("_since")
+    return _merged(spark, folder, m.merge_products)
 
 
 def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
-    _, users, _ = m.merged_dimensions(read_star(spark, folder), read_feeds(spark, folder))
-    return users.table.drop("_since")
+    return _merged(spark, folder, m.merge_users)
 
 
 def _resolved(spark: SparkSession, folder: str) -> DataFrame:
-    prod, users, recs = m.merged_dimensions(read_star(spark, folder), read_feeds(spark, folder))
-    return m.resolve_orders(recs.orders, users.table, prod.table)
+    star, records = read_star(spark, folder), m.applied_records(read_feeds(spark, folder), None)
+    return m.resolve_orders(records.orders, m.merge_users(star, records).table, m.merge_products(star, records).table)
 
 
 def resolve_order_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,10 +102,10 @@ def _filtered_groups(orders: DataFrame, products: DataFrame, flt: SalesFilter,
 
 def filtered_kpis(orders: DataFrame, products: DataFrame, flt: SalesFilter = ALL) -> DataFrame:
     """One row: total_orders, active_customers, revenue, aov; NULL results shown as 0."""
-    g = _filtered_groups(orders, products, flt, [F.col("user_id")])
-    totals = g.agg(F.coalesce(F.sum("n_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-                   F.count_distinct("user_id").cast("bigint").alias("active_customers"),
-                   F.sum("amount").cast(MONEY).alias("revenue_raw"))
+    lines = filtered_sales(orders, products, flt)
+    totals = lines.agg(F.count("order_id").cast("bigint").alias("total_orders"),
+                       F.count_distinct("user_id").cast("bigint").alias("active_customers"),
+                       F.sum("amount").cast(MONEY).alias("revenue_raw"))
     zero = F.lit(0).cast(MONEY)
     return totals.select(
         "total_orders", "active_customers",
@@ -134,10 +134,9 @@ def filtered_top_customers(users: DataFrame, orders: DataFrame, products: DataFr
                            flt: SalesFilter = ALL, top: int = 10) -> DataFrame:
     """The ``top`` biggest spenders in the filter, numbered by position (ties by user_id)."""
     from pyspark.sql import Window
-    g = _filtered_groups(orders, products, flt, [F.col("user_id")])
-    per_user = (g.groupBy("user_id")
-                .agg(F.sum("n_orders").cast("bigint").alias("orders"),
-                     F.sum("units").cast("bigint").alias("items"),
+    per_user = (filtered_sales(orders, products, flt).groupBy("user_id")
+                .agg(F.count("order_id").cast("bigint").alias("orders"),
+                     F.sum("quantity").cast("bigint").alias("items"),
                      F.sum("amount").cast(MONEY).alias("ltv"))
                 .join(users.select("user_id", F.col("name").alias("customer")), "user_id"))
     order = [F.col("ltv").desc_nulls_last(), F.col("user_id").asc()]

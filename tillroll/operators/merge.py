@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.decimals import conform_price
-from tillroll.operators.ranking import global_rank
+from tillroll.operators.ranking import number_rows
 from tillroll.sources.tables import Feeds, Star
 
 PRODUCT_VALUES = ["product_name", "category", "price"]
@@ -92,18 +92,18 @@ def upsert(target: DataFrame, newest: DataFrame, surrogate: str, key: str, value
     """
     if mark is None:
         mark = high_water_mark(target, surrogate)
-    t = target.select(surrogate, key, *values).withColumn("_stored", F.lit(True))
-    joined = t.join(newest.withColumn("_incoming", F.lit(True)), key, "full_outer")
-    new_rows = joined.where(F.col("_stored").isNull()).select(key, "first_seq", "_since")
-    numbered = global_rank(new_rows, [F.col("first_seq"), F.col(key)], "_rank",
-                           kind="row_number", dtype="bigint")
-    new_keys = numbered.select(key, "first_seq", "_since",
-                               (F.col("_rank") + F.lit(mark)).alias(surrogate))
+    newest = newest.checkpoint()  # as large as the batches, not the store; read for the keys and for the values
+    new_rows = newest.join(target.select(key), key, "left_anti").select(key, "first_seq", "_since")
+    new_keys = (number_rows(new_rows, [F.col("first_seq"), F.col(key)], "_number")
+                .select(key, "first_seq", "_since", (F.col("_number") + F.lit(mark)).alias(surrogate)))
+    incoming = (newest.join(new_keys.select(key, F.col(surrogate).alias("_new_key")), key, "left")
+                .withColumn("_incoming", F.lit(True)))
+    t = target.select(surrogate, key, *values)
     take_new = F.col("_incoming").isNotNull()
-    merged = (joined.join(new_keys.select(key, F.col(surrogate).alias("_new_key")), key, "left")
+    merged = (t.join(incoming, key, "full_outer")
               .select(F.coalesce(t[surrogate], F.col("_new_key")).alias(surrogate), key,
-                      *[F.when(take_new, newest[v]).otherwise(t[v]).alias(v) for v in values],
-                      F.when(F.col("_stored").isNull(), F.col("_since")).alias("_since")))
+                      *[F.when(take_new, incoming[v]).otherwise(t[v]).alias(v) for v in values],
+                      F.when(F.col("_new_key").isNotNull(), F.col("_since")).alias("_since")))
     return Upserted(merged, new_keys, mark)
 
 
@@ -146,7 +146,19 @@ def applied_records(feeds: Feeds, batches: Column | None) -> Feeds:
     """Conformed feed records, restricted to the batches selected by ``batches``."""
     pick = (lambda df: df) if batches is None else (lambda df: df.where(batches))
     return Feeds(pick(conform_products(feeds.products)), pick(conform_users(feeds.users)),
-                 pick(conform_orders(feeds.orders).dropDuplicates(["_seq"])))
+                 pick(conform_orders(feeds.orders)).dropDuplicates(["_seq"]))
+
+
+def merge_products(star: Star, records: Feeds, mark: int | None = None) -> Upserted:
+    """Products after applying conformed ``records``."""
+    newest = newest_per_key(records.products, "source_product_id", PRODUCT_VALUES)
+    return upsert(star.products, newest, "product_id", "source_product_id", PRODUCT_VALUES, mark)
+
+
+def merge_users(star: Star, records: Feeds, mark: int | None = None) -> Upserted:
+    """Users after applying conformed ``records``."""
+    newest = newest_per_key(records.users, "source_user_id", USER_VALUES)
+    return upsert(star.users, newest, "user_id", "source_user_id", USER_VALUES, mark)
 
 
 def merge_batches(star: Star, feeds: Feeds, batches: Column | None = None,
@@ -158,11 +170,9 @@ def merge_batches(star: Star, feeds: Feeds, batches: Column | None = None,
     """
     marks = dict(marks or {})
     recs = applied_records(feeds, batches)
-    prod = upsert(star.products, newest_per_key(recs.products, "source_product_id", PRODUCT_VALUES),
-                  "product_id", "source_product_id", PRODUCT_VALUES, marks.get("store_products"))
-    users = upsert(star.users, newest_per_key(recs.users, "source_user_id", USER_VALUES),
-                   "user_id", "source_user_id", USER_VALUES, marks.get("store_users"))
-    resolved = resolve_orders(recs.orders, users.table, prod.table)
+    prod = merge_products(star, recs, marks.get("store_products"))
+    users = merge_users(star, recs, marks.get("store_users"))
+    resolved = resolve_orders(recs.orders, users.table, prod.table).checkpoint()
     ok = resolved.where(F.col("resolved"))
     orders = upsert(star.orders, newest_per_key(ok, "source_order_id", ORDER_VALUES),
                     "order_id", "source_order_id", ORDER_VALUES, marks.get("store_orders"))
@@ -199,18 +209,6 @@ def batch_counts(result: MergeResult) -> DataFrame:
                                               "rejected_orders")])
 
 
-def merged_dimensions(star: Star, feeds: Feeds, batches: Column | None = None,
-                      marks: dict[str, int] | None = None) -> tuple[Upserted, Upserted, Feeds]:
-    """Products and users after applying the selected batches, with ``_since``."""
-    marks = marks or {}
-    recs = applied_records(feeds, batches)
-    prod = upsert(star.products, newest_per_key(recs.products, "source_product_id", PRODUCT_VALUES),
-                  "product_id", "source_product_id", PRODUCT_VALUES, marks.get("store_products"))
-    users = upsert(star.users, newest_per_key(recs.users, "source_user_id", USER_VALUES),
-                   "user_id", "source_user_id", USER_VALUES, marks.get("store_users"))
-    return prod, users, recs
-
-
 def rejected_orders(resolved: DataFrame) -> DataFrame:
     """Order records that resolve to no stored row, with the reason.
 

@@ -1,16 +1,17 @@
 """The eleven batch quality checks, evaluated for every batch at once.
 
-A batch is every batch_id found in any feed.  All checks are grouped
-aggregations keyed by batch_id, so one pass over each feed decides every
-batch; the gate then reads the (small) per-batch verdicts.  Repeated rows
-count as separate records, and a null source id is an ordinary value.
+A batch is every batch_id found in any feed.  Records are grouped by batch and
+source id, together with the orders that refer to that id; these groups tell
+sizes, repeats, bad values and unknown references at once.  One row of facts per
+batch remains, from which all checks are read.  Repeated rows count as separate
+records, and a null source id is an ordinary value.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.tables import Feeds
@@ -42,8 +43,6 @@ DETAILS = {
     "valid_product_refs": "order products exist",
 }
 
-CHECK_SCHEMA = "batch_id bigint, check_name string, ok boolean, detail string"
-
 
 class QualityGateError(RuntimeError):
     """Raised when a batch fails one or more quality checks."""
@@ -62,116 +61,101 @@ def batch_ids(feeds: Feeds) -> DataFrame:
             .distinct())
 
 
-def _counts(feeds: Feeds) -> DataFrame:
-    """Per batch: n_users, n_products, n_orders (0 for a missing kind)."""
-    def per(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
-    joined = (batch_ids(feeds)
-              .join(per(feeds.users, "n_users"), "batch_id", "left")
-              .join(per(feeds.products, "n_products"), "batch_id", "left")
-              .join(per(feeds.orders, "n_orders"), "batch_id", "left"))
-    return joined.select("batch_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                       for c in ("n_users", "n_products", "n_orders")])
-
-
-def _rows(batch: DataFrame, checks: list[tuple[str, Column, Column]]) -> DataFrame:
-    args = []
-    for name, ok, detail in checks:
-        args += [F.lit(name), ok, detail]
-    return batch.select("batch_id", F.stack(F.lit(len(checks)), *args)
-                        .alias("check_name", "ok", "detail"))
+def _kind_facts(kind: str, records: DataFrame, key: str, bad: Column, orders: DataFrame | None = None) -> DataFrame:
+    """Per batch of one feed: how many records, bad values and repeated ids it has, and how many
+    ids its ``orders`` refer to without a record."""
+    rows = records.select("batch_id", F.col(key).alias("id"), F.lit(1).alias("n"), bad.cast("int").alias("bad"))
+    if orders is not None:
+        rows = rows.union(orders.select("batch_id", key, F.lit(0), F.lit(0)))
+    by_id = rows.groupBy("batch_id", "id").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    return by_id.groupBy("batch_id").agg(
+        F.lit(kind).alias("kind"), F.sum("n").alias("records"), F.sum("bad").alias("bad"),
+        F.count_if(F.col("n") > 1).alias("repeated"), F.count_if(F.col("n") == 0).alias("unknown"))
+
+
+def batch_facts(feeds: Feeds) -> DataFrame:
+    """One row per batch: ``records``, ``bad``, ``repeated`` and ``unknown`` of users, products and
+    orders, as ``users_records`` and so on."""
+    price, quantity = F.col("price"), F.col("quantity")
+    kinds = [
+        _kind_facts("users", feeds.users, "source_user_id", F.lit(False), feeds.orders),
+        _kind_facts("products", feeds.products, "source_product_id",
+                    price.isNull() | F.isnan(price) | (price < 0), feeds.orders),
+        _kind_facts("orders", feeds.orders, "source_order_id", quantity.isNull() | (quantity <= 0)),
+    ]
+    facts = [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(fact))), F.lit(0)).alias(f"{kind}_{fact}")
+             for kind in ("users", "products", "orders") for fact in ("records", "bad", "repeated", "unknown")]
+    return reduce(DataFrame.unionByName, kinds).groupBy("batch_id").agg(*facts)
+
+
+def _checks() -> dict[str, tuple[Column, Column]]:
+    """Each check's condition and detail text, over a row of :func:`batch_facts`."""
+    def some(kind: str) -> Column:
+        return F.col(f"{kind}_records") > 0
+
+    def none(fact: str) -> Column:
+        return F.col(fact) == 0
+
+    conditions = {
+        "users_not_empty": some("users"),
+        "valid_batch_sizes": some("users") & some("orders"),
+        "products_not_empty": some("products"),
+        "orders_not_empty": some("orders"),
+        "unique_user_ids": none("users_repeated"),
+        "unique_product_ids": none("products_repeated"),
+        "unique_order_ids": none("orders_repeated"),
+        "valid_prices": none("products_bad"),
+        "valid_quantities": none("orders_bad"),
+        "valid_user_refs": none("users_unknown"),
+        "valid_product_refs": none("products_unknown"),
+    }
+
+    def detail(name: str) -> Column:
+        kind = name.removesuffix("_not_empty")
+        return F.lit(DETAILS[name]) if name in DETAILS else F.concat(F.col(f"{kind}_records").cast("string"), F.lit(f" {kind}"))
+
+    return {name: (conditions[name], detail(name)) for name in CHECK_ORDER}
+
+
+def _report(feeds: Feeds, names: list[str]) -> DataFrame:
+    checks = _checks()
+    args = [x for name in names for x in (F.lit(name), *checks[name])]
+    return batch_facts(feeds).select("batch_id", F.stack(F.lit(len(names)), *args).alias("check_name", "ok", "detail"))
 
 
 def check_not_empty(feeds: Feeds) -> DataFrame:
-    c = _counts(feeds)
-    s = lambda n: F.col(n).cast("string")
-    return _rows(c, [
-        ("users_not_empty", F.col("n_users") > 0, F.concat(s("n_users"), F.lit(" users"))),
-        ("valid_batch_sizes", (F.col("n_users") > 0) & (F.col("n_orders") > 0),
-         F.lit(DETAILS["valid_batch_sizes"])),
-        ("products_not_empty", F.col("n_products") > 0, F.concat(s("n_products"), F.lit(" products"))),
-        ("orders_not_empty", F.col("n_orders") > 0, F.concat(s("n_orders"), F.lit(" orders"))),
-    ])
-
-
-def _has_repeat(df: DataFrame, key: str, flag: str) -> DataFrame:
-    """Per batch: whether some value of ``key`` (null included) is on two records."""
-    return (df.groupBy("batch_id", key).agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("batch_id").agg(F.max(F.col("n") > 1).alias(flag)))
+    return _report(feeds, CHECK_ORDER[:4])
 
 
 def check_unique(feeds: Feeds) -> DataFrame:
-    rep = (batch_ids(feeds)
-           .join(_has_repeat(feeds.users, "source_user_id", "du"), "batch_id", "left")
-           .join(_has_repeat(feeds.products, "source_product_id", "dp"), "batch_id", "left")
-           .join(_has_repeat(feeds.orders, "source_order_id", "do"), "batch_id", "left"))
-    ok = lambda c: ~F.coalesce(F.col(c), F.lit(False))
-    return _rows(rep, [
-        ("unique_user_ids", ok("du"), F.lit(DETAILS["unique_user_ids"])),
-        ("unique_product_ids", ok("dp"), F.lit(DETAILS["unique_product_ids"])),
-        ("unique_order_ids", ok("do"), F.lit(DETAILS["unique_order_ids"])),
-    ])
+    return _report(feeds, CHECK_ORDER[4:7])
 
 
 def check_ranges(feeds: Feeds) -> DataFrame:
-    bad_price = (feeds.products.groupBy("batch_id").agg(F.count_if(
-        F.col("price").isNull() | F.isnan("price") | (F.col("price") < 0)).alias("bp")))
-    bad_qty = (feeds.orders.groupBy("batch_id").agg(F.count_if(
-        F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("bq")))
-    rep = (batch_ids(feeds).join(bad_price, "batch_id", "left").join(bad_qty, "batch_id", "left"))
-    return _rows(rep, [
-        ("valid_prices", F.coalesce(F.col("bp"), F.lit(0)) == 0, F.lit(DETAILS["valid_prices"])),
-        ("valid_quantities", F.coalesce(F.col("bq"), F.lit(0)) == 0, F.lit(DETAILS["valid_quantities"])),
-    ])
-
-
-def _dangling(orders: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
-    """Per batch: count of distinct order references to ``key`` absent from the batch's own records.
-
-    References are de-duplicated per batch first, so a buyer with many orders
-    adds one row, not one per order.  Null matches null.
-    """
-    refs = orders.select("batch_id", key).distinct()
-    ids = dim.select("batch_id", key).distinct()
-    cond = (refs["batch_id"] == ids["batch_id"]) & refs[key].eqNullSafe(ids[key])
-    return (refs.join(ids, cond, "left_anti").groupBy("batch_id")
-            .agg(F.count(F.lit(1)).alias(flag)))
+    return _report(feeds, CHECK_ORDER[7:9])
 
 
 def check_references(feeds: Feeds) -> DataFrame:
-    rep = (batch_ids(feeds)
-           .join(_dangling(feeds.orders, feeds.users, "source_user_id", "mu"), "batch_id", "left")
-           .join(_dangling(feeds.orders, feeds.products, "source_product_id", "mp"), "batch_id", "left"))
-    return _rows(rep, [
-        ("valid_user_refs", F.coalesce(F.col("mu"), F.lit(0)) == 0, F.lit(DETAILS["valid_user_refs"])),
-        ("valid_product_refs", F.coalesce(F.col("mp"), F.lit(0)) == 0,
-         F.lit(DETAILS["valid_product_refs"])),
-    ])
+    return _report(feeds, CHECK_ORDER[9:])
 
 
 def quality_report(feeds: Feeds) -> DataFrame:
     """Eleven rows per batch: batch_id, ordinal, check_name, ok, status, detail, batch_passed."""
-    checks = reduce(DataFrame.unionByName, [check_not_empty(feeds), check_unique(feeds),
-                                            check_ranges(feeds), check_references(feeds)])
-    ordinal = F.lit(0)
-    for i, name in enumerate(CHECK_ORDER, start=1):
-        ordinal = F.when(F.col("check_name") == name, F.lit(i)).otherwise(ordinal)
-    # Eleven rows per batch_id: the window partitions are tiny.
-    return checks.select(
-        "batch_id", ordinal.cast("int").alias("ordinal"), "check_name", "ok",
-        F.when(F.col("ok"), F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"), "detail",
-        F.bool_and("ok").over(Window.partitionBy("batch_id")).alias("batch_passed"))
+    checks = _checks()
+    passed = reduce(Column.__and__, [ok for ok, _ in checks.values()])
+    args = [x for i, (name, check) in enumerate(checks.items(), start=1) for x in (F.lit(i), F.lit(name), *check)]
+    rows = batch_facts(feeds).select("batch_id", passed.alias("batch_passed"), F.stack(F.lit(len(checks)), *args)
+                                     .alias("ordinal", "check_name", "ok", "detail"))
+    return rows.select("batch_id", "ordinal", "check_name", "ok",
+                       F.when(F.col("ok"), F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"), "detail",
+                       "batch_passed")
 
 
 def batch_verdicts(feeds: Feeds) -> DataFrame:
     """One row per batch: batch_id, passed_gate, failed_checks (names in check order)."""
-    rep = quality_report(feeds)
-    return (rep.groupBy("batch_id")
-            .agg(F.bool_and("ok").alias("passed_gate"),
-                 F.array_sort(F.collect_list(F.when(~F.col("ok"), F.struct("ordinal", "check_name"))))
-                 .alias("_failed"))
-            .select("batch_id", "passed_gate",
-                    F.transform("_failed", lambda s: s["check_name"]).alias("failed_checks")))
+    failed = F.array_compact(F.array(*(F.when(~ok, F.lit(name)) for name, (ok, _) in _checks().items())))
+    return (batch_facts(feeds).select("batch_id", failed.alias("failed_checks"))
+            .select("batch_id", (F.size("failed_checks") == 0).alias("passed_gate"), "failed_checks"))
 
 
 def _one_batch(feeds: Feeds, batch_id: int) -> Feeds:
@@ -205,8 +189,7 @@ def gate_all(feeds: Feeds) -> DataFrame:
     kinds = [("products", feeds.products), ("users", feeds.users), ("orders", feeds.orders)]
     frames = [df.groupBy("batch_id").agg(F.count(F.lit(1)).cast("bigint").alias("records"))
               .select("batch_id", F.lit(kind).alias("kind"), "records") for kind, df in kinds]
-    # One row per passing batch: bounded by the number of batches.
-    return reduce(DataFrame.unionByName, frames).join(F.broadcast(passed), "batch_id", "left_semi")
+    return reduce(DataFrame.unionByName, frames).join(passed, "batch_id", "left_semi")
 
 
 def email_conflicts(batch_users: DataFrame, store_users: DataFrame) -> DataFrame:

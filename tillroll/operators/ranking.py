@@ -1,56 +1,51 @@
-"""Global ranking without funnelling all rows through one task.
+"""Global numbering and ranking without funnelling all rows through one task.
 
 A window with an ORDER BY and no PARTITION BY runs in a single task.  Here the
-rows are range-partitioned on the sort key instead: each partition is ranked
-locally, and the count of rows in earlier partitions is added.  A range
-partitioner sends equal sort keys to the same partition, so ties never span
-two partitions and shared ranks stay exact.  Only one count per partition
-reaches the driver.
+rows are range-partitioned on the sort key and sorted inside each partition, so
+a row's number is its place there plus the count of rows in earlier partitions.
+Only one count per partition reaches the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.session import shared_folder
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def number_rows(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Add column ``out`` with the numbers 1, 2, ... over ``order``, which must identify rows.
 
-
-def global_rank(df: DataFrame, order: Sequence[Column], out: str, kind: str = "rank",
-                num_partitions: int | None = None, dtype: str = "int") -> DataFrame:
-    """Add column ``out`` holding ``rank()`` or ``row_number()`` over ``order`` across all rows.
-
-    ``kind`` is ``"rank"`` (ties share a rank, gaps follow) or ``"row_number"``
-    (``order`` must then identify rows uniquely for a deterministic result).
-    The range-partitioned data is checkpointed once, so the per-partition
-    counts and the ranks come from the same partitioning.
+    The sorted rows are checkpointed once, so counts and places come from the
+    same partitioning.
     """
     spark = df.sparkSession
     shared_folder(spark)  # checkpoint() below needs the shared folder
-    n = num_partitions or _partitions(spark)
-    local_fn = F.rank() if kind == "rank" else F.row_number()
-    staged = (df.repartitionByRange(n, *order)
-              .withColumn("_rank_part", F.spark_partition_id()))
-    staged = staged.withColumn(
-        "_rank_local", local_fn.over(Window.partitionBy("_rank_part").orderBy(*order)))
-    staged = staged.checkpoint(eager=True)
-    counts = sorted((r["_rank_part"], r["count"])
-                    for r in staged.groupBy("_rank_part").count().collect())
-    offsets, running = [], 0
-    for part, count in counts:
-        offsets.append((part, running))
-        running += count
-    offset_df = spark.createDataFrame(
-        offsets, T.StructType([T.StructField("_rank_part", T.IntegerType()),
-                               T.StructField("_rank_offset", T.LongType())]))
+    # The id holds the partition above its 33 lowest bits and the place in the partition in them.
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_place", 33)
+    offsets, before = [], 0
+    for row in placed.groupBy(part.alias("part")).count().orderBy("part").collect():
+        offsets.append((row["part"], before))
+        before += row["count"]
     # One row per partition: the broadcast side is bounded by the partition count.
-    return (staged.join(F.broadcast(offset_df), "_rank_part")
-            .withColumn(out, (F.col("_rank_local") + F.col("_rank_offset")).cast(dtype))
-            .drop("_rank_part", "_rank_local", "_rank_offset"))
+    earlier = F.broadcast(spark.createDataFrame(offsets, "_part bigint, _before bigint"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.join(earlier, part == F.col("_part"))
+            .withColumn(out, place + F.col("_before") + 1).drop("_place", "_part", "_before"))
+
+
+def rank_descending(df: DataFrame, value: str, row_id: str, out: str) -> DataFrame:
+    """Add column ``out`` with the rank by ``value``, largest first and nulls last; ties share a rank.
+
+    Rows are numbered with ``row_id`` as tie-breaker, so equal values spread over
+    partitions; the first number of each value is the rank of all its rows.
+    """
+    numbered = number_rows(df, [F.col(value).desc_nulls_last(), F.col(row_id)], "_number")
+    firsts = numbered.groupBy(F.col(value).alias("_value")).agg(F.min("_number").cast("int").alias(out))
+    return (numbered.join(firsts, F.col(value).eqNullSafe(F.col("_value")))
+            .drop("_number", "_value"))

@@ -1,11 +1,10 @@
 """Sales reports over the stored star.
 
 Revenue is always ``quantity * price`` with the product's current price, over
-orders inner-joined to products.  Orders are first aggregated per
-(product_id, user_id) or per product: the partial aggregation runs map-side,
-so a product or buyer holding a large share of all orders never lands whole
-in one task, and the join to the product dimension sees one row per group
-instead of one per order line.  ``order_id`` is the primary key of the order
+orders inner-joined to products.  Reports by buyer price each order line first
+and aggregate by buyer once, so a small product table is broadcast and the only
+shuffle of order-sized data is that of partial sums.  Reports by category
+aggregate per product before the join.  ``order_id`` is the primary key of the order
 table, so counting joined rows counts distinct orders.
 """
 
@@ -16,30 +15,27 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start, months_between_starts
 from tillroll.functions.decimals import MONEY, money_ratio, percent_ratio
-from tillroll.operators.ranking import global_rank
+from tillroll.operators.ranking import rank_descending
 
 
 def _line_amount(quantity: str, price: str) -> F.Column:
     return (F.col(quantity) * F.col(price)).cast(MONEY)
 
 
-def priced_buyer_groups(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders reduced to one row per (product_id, user_id), with the product's price.
+def priced_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with their amount: order_id, user_id, quantity, amount.
 
-    Columns: product_id, user_id, n_orders, units, amount.  Orders whose
-    product is unknown are dropped by the inner join.
+    Orders whose product is unknown are dropped by the inner join.
     """
-    groups = (orders.groupBy("product_id", "user_id")
-              .agg(F.count("order_id").alias("n_orders"), F.sum("quantity").alias("units")))
-    return (groups.join(products.select("product_id", "price"), "product_id")
-            .withColumn("amount", _line_amount("units", "price")))
+    return (orders.select("order_id", "user_id", "product_id", "quantity")
+            .join(products.select("product_id", "price"), "product_id")
+            .select("order_id", "user_id", "quantity", _line_amount("quantity", "price").alias("amount")))
 
 
 def sales_kpis(orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row: total_orders, active_customers, total_revenue, average_order_value."""
-    g = priced_buyer_groups(orders, products)
-    totals = g.agg(
-        F.coalesce(F.sum("n_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+    totals = priced_lines(orders, products).agg(
+        F.count("order_id").cast("bigint").alias("total_orders"),
         F.count_distinct("user_id").cast("bigint").alias("active_customers"),
         F.sum("amount").cast(MONEY).alias("total_revenue"))
     return totals.withColumn(
@@ -53,12 +49,10 @@ def approx_sales_kpis(orders: DataFrame, products: DataFrame, rsd: float = 0.005
     four standard errors away.  Counts and revenue stay exact; no shuffle on
     buyer ids is needed.
     """
-    joined = orders.select("product_id", "user_id", "order_id", "quantity").join(
-        products.select("product_id", "price"), "product_id")
-    totals = joined.agg(
+    totals = priced_lines(orders, products).agg(
         F.count("order_id").cast("bigint").alias("total_orders"),
         F.approx_count_distinct("user_id", rsd).cast("double").alias("active_customers_estimate"),
-        F.sum(_line_amount("quantity", "price")).cast(MONEY).alias("total_revenue"))
+        F.sum("amount").cast(MONEY).alias("total_revenue"))
     return totals.withColumn(
         "average_order_value", money_ratio(F.col("total_revenue"), F.col("total_orders")))
 
@@ -69,10 +63,10 @@ def customer_values(users: DataFrame, orders: DataFrame, products: DataFrame) ->
     Aggregates orders per buyer before joining users, so the user dimension is
     joined once per buyer rather than once per order line.
     """
-    per_user = (priced_buyer_groups(orders, products)
+    per_user = (priced_lines(orders, products)
                 .groupBy("user_id")
-                .agg(F.sum("n_orders").cast("bigint").alias("total_orders"),
-                     F.sum("units").cast("bigint").alias("total_items_bought"),
+                .agg(F.count("order_id").cast("bigint").alias("total_orders"),
+                     F.sum("quantity").cast("bigint").alias("total_items_bought"),
                      F.sum("amount").cast(MONEY).alias("lifetime_value_ltv")))
     return (per_user.join(users.select("user_id", "name", "email"), "user_id")
             .select("user_id", "name", "email", "total_orders", "total_items_bought",
@@ -100,7 +94,7 @@ def customer_ltv(users: DataFrame, orders: DataFrame, products: DataFrame,
 def customer_value_all(users: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every buyer with lifetime value and global rank (ties share a rank, gaps after)."""
     values = customer_values(users, orders, products)
-    return global_rank(values, [F.col("lifetime_value_ltv").desc_nulls_last()], "customer_rank")
+    return rank_descending(values, "lifetime_value_ltv", "user_id", "customer_rank")
 
 
 def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:

@@ -45,12 +45,12 @@ def load_batches(spark: SparkSession, star: Star, feeds: Feeds, gated: bool = Tr
     that would write a row breaking a constraint is refused.  Refused batches
     change nothing and report zero counts.
     """
-    all_ids = sorted(r.batch_id for r in batch_ids(feeds).collect())
     if gated:
         verdicts = {r.batch_id: (bool(r.passed_gate), list(r.failed_checks))
                     for r in batch_verdicts(feeds).collect()}
     else:
-        verdicts = {b: (True, []) for b in all_ids}
+        verdicts = {r.batch_id: (True, []) for r in batch_ids(feeds).collect()}
+    all_ids = sorted(verdicts)
     candidates = [b for b in all_ids if verdicts[b][0]]
     applied = settle(star, feeds, candidates)
     marks = dict(marks) if marks else store_marks(star)

@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm import language, line_dedup, near_duplicates, ngram_trie, packing, sharding, similar_vectors, toxicity, vector_search
 from tillroll.llm.byte_bpe import PATTERN, codec, encode_documents, ranks_file
 from tillroll.llm.common import text_words
@@ -93,6 +94,14 @@ def test_common_lines_go_everywhere(spark):
     assert cleaned[92].text == "\n".join([f"l{i}" for i in range(130)] + ["end"])
 
 
+def test_pipeline_keeps_one_copy_of_a_repeated_text(spark):
+    # Made-up texts: twelve copies of one, and a notice under texts of their own.
+    text = "first line\n\nsecond line\nfirst line"
+    rows = [(i, text) for i in range(5, 17)] + [(i, f"own {i}\na notice") for i in range(20, 32)] + [(40, None)]
+    cleaned = {r.doc_id: r.text for r in corpus_pipeline.drop_shared_lines(spark, documents(spark, rows), "").collect()}
+    assert cleaned == {5: "first line\n\nsecond line", 20: "own 20\na notice", 40: None} | {i: f"own {i}" for i in range(21, 32)}
+
+
 def _jaccard(one, two, size=5):
     sets = [{tuple(t.split()[i:i + size]) for i in range(max(1, len(t.split()) - size + 1))} for t in (one, two)]
     return len(sets[0] & sets[1]) / len(sets[0] | sets[1])

@@ -30,13 +30,14 @@ def _lines(text: Column) -> Column:
 
 
 def line_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", keep_first: bool = False) -> DataFrame:
     """Find lines in at least ``min_documents`` documents; return what each document keeps.
 
     Columns: ``id_col``, ``text_hash``, ``n_dropped`` and ``keep``, whose number i
     has bit j set where line 64 i + j stays.  Only documents that lose a line have
     a row.  Rows that repeat a document, id and text alike, count as one document.
-    Keys shorter than ``min_length`` code points are never dropped.
+    Keys shorter than ``min_length`` code points are never dropped.  With
+    ``keep_first``, neither is a line's first occurrence by document and position.
     """
     line = F.col("_line")
     key = line_key(line)
@@ -48,9 +49,14 @@ def line_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1,
     streamed = Window.partitionBy(*of_document).orderBy("_at")
     firsts = (occurrences.where("_key is not null").repartitionByRange(*of_document)
               .withColumn("_nth", F.row_number().over(streamed)).where("_nth = 1"))
-    common = (firsts.groupBy("_key", "_more").agg(F.count("*").alias("_documents"))
-              .where(F.col("_documents") >= min_documents).select("_key", "_more", F.lit(1).alias("_drop")))
-    bit = F.when(F.col("_drop").isNull(), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_at") % 64)).otherwise(0)
+    place = F.struct(id_col, "text_hash", "_at")
+    first = [F.min(place).alias("_first")] if keep_first else []
+    common = (firsts.groupBy("_key", "_more").agg(F.count("*").alias("_documents"), *first)
+              .where(F.col("_documents") >= min_documents).drop("_documents").withColumn("_drop", F.lit(1)))
+    stays = F.col("_drop").isNull()
+    if keep_first:
+        stays |= place.eqNullSafe(F.col("_first"))
+    bit = F.when(stays, F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_at") % 64)).otherwise(0)
     numbers = (occurrences.join(common, ["_key", "_more"], "left")
                .groupBy(id_col, "text_hash", F.floor(F.col("_at") / 64).alias("_number"))
                .agg(F.bit_or(bit).alias("_bits"), F.max("_at").alias("_last")))
@@ -62,13 +68,14 @@ def line_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1,
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                      id_col: str = "doc_id", text_col: str = "text", keep_first: bool = False) -> DataFrame:
     """``docs`` with common lines gone from ``text_col``, and ``n_lines`` and ``n_dropped`` added.
 
     A null or empty text is one empty line; a document that loses every line
     keeps an empty text.  Documents that lose nothing come back unchanged.
+    With ``keep_first``, each common line stays where it occurs first.
     """
-    bitmaps = line_bitmaps(docs, min_documents, min_length, id_col, text_col).withColumnRenamed(id_col, "_id")
+    bitmaps = line_bitmaps(docs, min_documents, min_length, id_col, text_col, keep_first).withColumnRenamed(id_col, "_id")
     joined = docs.withColumn("_hash", F.xxhash64(text_col)).join(
         bitmaps, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("text_hash")), "left")
     lines = _lines(F.col(text_col))

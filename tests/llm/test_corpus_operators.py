@@ -130,6 +130,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_pipeline_keeps_different_texts_without_an_id_of_their_own(spark):
+    # Made-up documents: some have no id, some share one, and one text is there three times.
+    texts = [" ".join(WORDS[at:at + 9]) for at in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted(
+        [(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])])
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     assert {r.id: r.component for r in connected_components(links).collect()} == {i: 0 for i in range(41)} | {100: 100, 101: 100}

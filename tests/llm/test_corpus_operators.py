@@ -130,6 +130,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_near_duplicates_among_short_texts(spark):
+    rng = np.random.default_rng(4)
+    texts = [[f"w{x}" for x in rng.integers(0, 90000, 14)] for _ in range(150)]
+    rows = [(2 * i + last, " ".join([*text[:-1], f"end{last}"])) for i, text in enumerate(texts) for last in (0, 1)]
+    assert _jaccard(rows[0][1], rows[1][1]) >= 0.8
+    found = near_duplicates.near_duplicate_groups(documents(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(300)}
+
+
 def test_pipeline_keeps_different_texts_without_an_id_of_their_own(spark):
     # Made-up documents: some have no id, some share one, and one text is there three times.
     texts = [" ".join(WORDS[at:at + 9]) for at in range(6)]

@@ -29,7 +29,9 @@ LEVELS = 4
 SMALL_NODE = 24
 CHOSEN = 12  # members of a large node that all others are compared with
 PARTS = 8
-SLACK = 0.12  # how far a sketch may fall short of the wanted similarity: over three standard errors
+SLACK = 0.12  # how far a long text's sketch may fall short of the wanted similarity: over three standard errors
+SPREAD = 110  # with so many shingles a sketch, whose empty ranges borrow, has twice a long text's variance
+SHORT = 64  # sketches of texts with fewer shingles say too little to rule a pair out
 _SHINGLE_BITS = np.uint64(52)
 _FACTORS = np.random.default_rng(42).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -114,42 +116,51 @@ def _sketch(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), BINS)
 
 
-def _compare_small(least: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def may_link(like: np.ndarray, one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray:
+    """Whether full sets of ``one`` and ``two`` shingles, whose sketches are so ``like``, may be ``percent`` similar."""
+    fewer, more = np.minimum(one, two), np.maximum(one, two)
+    least = percent / 100 - SLACK * np.sqrt(1 + SPREAD / fewer)
+    return (100 * fewer >= percent * more) & ((fewer < SHORT) | (like >= least))
+
+
+def _compare_small(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Compare all members of each node; rows come sorted by node, and none has more than ``SMALL_NODE``."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, member, sketch = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, BINS), np.uint16)
+        path, member, size = (np.zeros(0, np.int64) for _ in range(3))
+        sketch = np.zeros((0, BINS), np.uint16)
         for batch in batches:
             old = len(path)  # the end of the last batch, whose node may go on
             path = np.concatenate([path, batch.column(0).to_numpy()])
             member = np.concatenate([member, batch.column(1).to_numpy()])
-            sketch = np.concatenate([sketch, _sketch(batch.column(2))])
+            size = np.concatenate([size, batch.column(2).to_numpy()])
+            sketch = np.concatenate([sketch, _sketch(batch.column(3))])
             for apart in range(1, SMALL_NODE):
                 at = np.arange(max(old, apart), len(path))
                 at = at[path[at] == path[at - apart]]
                 if not len(at):
                     break
                 like = (sketch[at] == sketch[at - apart]).mean(axis=1)
-                good = like >= least
+                good = may_link(like, size[at], size[at - apart], percent)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(member[at[good]]), pa.array(member[at[good] - apart]), pa.array(like[good])], ["a", "b", "likeness"])
-            path, member, sketch = (x[-SMALL_NODE:] for x in (path, member, sketch))
+            path, member, size, sketch = (x[-SMALL_NODE:] for x in (path, member, size, sketch))
 
     return compare
 
 
-def _branch(least: float, level: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _branch(percent: int, level: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Compare members of large nodes with the chosen ones, and send each on to a smaller node."""
     def branch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             path, member = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            sketch = _sketch(batch.column(2))
+            size, sketch = batch.column(2).to_numpy(), _sketch(batch.column(3))
             nothing = pa.nulls(len(path), pa.int64())
-            others = batch.column(3).flatten().to_numpy().reshape(len(path), CHOSEN)
-            marks = _sketch(batch.column(4).flatten()).reshape(len(path), CHOSEN, BINS)
+            others, sizes = (batch.column(i).flatten().to_numpy().reshape(len(path), CHOSEN) for i in (4, 5))
+            marks = _sketch(batch.column(6).flatten()).reshape(len(path), CHOSEN, BINS)
             like = np.stack([(sketch == marks[:, i]).mean(axis=1) for i in range(CHOSEN)], axis=1)
-            row, which = np.nonzero((like >= least) & (others != member[:, None]))
+            row, which = np.nonzero(may_link(like, size[:, None], sizes, percent) & (others != member[:, None]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(member[row]), pa.array(others[row, which]), pa.array(like[row, which]), pa.nulls(len(row), pa.int64())],
                 ["a", "b", "likeness", "path"])
@@ -162,12 +173,12 @@ def _branch(least: float, level: int) -> Callable[[Iterable[pa.RecordBatch]], It
     return branch
 
 
-def candidate_links(members: DataFrame, least: float) -> DataFrame:
-    """Pairs of members whose sketches agree in a share of at least ``least``, from all trees.
+def candidate_links(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members that may be ``percent`` similar by their sketches and sizes, from all trees.
 
     ``a`` has few partners, as many as its nodes hold or have chosen; ``b`` may have any number.
     """
-    sketched = members.select("member", "sketch")
+    sketched = members.select("member", "n_shingles", "sketch")
     rows = members.select("member", F.explode("paths").alias("path"))
     found = []
     for level in range(LEVELS):
@@ -176,20 +187,21 @@ def candidate_links(members: DataFrame, least: float) -> DataFrame:
         chosen = F.array(*(F.min(F.struct(turn.alias("turn"), "member")).getField("member") for turn in turns))
         nodes = staged(rows.groupBy("path").agg(F.count("*").alias("n"), chosen.alias("chosen")).where("n > 1"), "nodes")
         small = (rows.join(nodes.where(F.col("n") <= SMALL_NODE).select("path"), "path").join(sketched, "member")
-                 .select("path", "member", "sketch").repartition("path").sortWithinPartitions("path"))
-        compared = small.mapInArrow(_compare_small(least), "a bigint, b bigint, likeness double")
+                 .select("path", "member", "n_shingles", "sketch").repartition("path").sortWithinPartitions("path"))
+        compared = small.mapInArrow(_compare_small(percent), "a bigint, b bigint, likeness double")
         found.append(staged(compared.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "likeness"), "pairs"))
         large = nodes.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
             break
         of_node = large.select("path", F.explode("chosen").alias("member")).join(sketched, "member").groupBy("path").agg(
-            F.collect_list(F.struct("member", "sketch")).alias("chosen"))
+            F.collect_list(F.struct("member", "n_shingles", "sketch")).alias("chosen"))
         # A node may hold most of the members: what is known of it goes to several parts of them.
         part = F.pmod(F.xxhash64(F.lit(5), "member"), F.lit(PARTS))
         of_node = of_node.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
         wide = (rows.join(sketched, "member").withColumn("part", part).join(of_node, ["path", "part"])
-                .select("path", "member", "sketch", F.col("chosen.member").alias("others"), F.col("chosen.sketch").alias("marks")))
-        branched = staged(wide.mapInArrow(_branch(least, level), "a bigint, b bigint, likeness double, path bigint"), "branches")
+                .select("path", "member", "n_shingles", "sketch", F.col("chosen.member").alias("others"),
+                        F.col("chosen.n_shingles").alias("sizes"), F.col("chosen.sketch").alias("marks")))
+        branched = staged(wide.mapInArrow(_branch(percent, level), "a bigint, b bigint, likeness double, path bigint"), "branches")
         found.append(branched.where("path is null").drop("path"))
         rows = branched.where("path is not null").select(F.col("a").alias("member"), "path").distinct()
     pairs = found[0]
@@ -259,10 +271,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     and is linked with nothing.  Repeated rows get a row each.
     """
     rows = staged(sketch_documents(docs, shingle_words), "sketches")
-    best = F.min(F.struct("doc_id", "paths", "sketch"))
+    best = F.min(F.struct("doc_id", "n_shingles", "paths", "sketch"))
     members = staged(rows.where("n_shingles > 0 and doc_id is not null").groupBy("same").agg(best.alias("best"))
-                     .select("same", F.col("best.doc_id").alias("member"), "best.paths", "best.sketch"), "members")
-    pairs = staged(candidate_links(members, percent / 100 - SLACK), "pairs")
+                     .select("same", F.col("best.doc_id").alias("member"), "best.n_shingles", "best.paths", "best.sketch"), "members")
+    pairs = staged(candidate_links(members, percent), "pairs")
     linked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # A merge join at every size: the texts are dealt out once, however many are linked.
     texts = docs.select("doc_id", "text").join(linked.hint("merge"), "doc_id")

@@ -210,6 +210,16 @@ def test_toxicity_prefers_toxic_texts(spark):
     assert all((r.score >= 0.7) == (r.doc_id % 3 == 0 and r.doc_id < 240) for r in scores)
 
 
+def test_toxicity_score_follows_the_share_of_all_labels(spark):
+    # Made-up labels that the texts say nothing about: one document in ten is toxic.
+    rng = np.random.default_rng(6)
+    docs = documents(spark, [(i, " ".join(rng.choice(WORDS, 30))) for i in range(2000)])
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(2000)], "doc_id bigint, toxic int")
+    model = toxicity.train(docs, labels, max_documents=200)
+    scores = docs.select(toxicity.toxicity_of(docs["text"], model).alias("score")).toPandas()["score"]
+    assert 0.05 < scores.mean() < 0.2
+
+
 def _vectors(spark, rows):
     return spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
 

@@ -116,17 +116,22 @@ class ToxicityModel:
         out[some, -1] = np.add.reduceat(telling, words.firsts[:-1][some]) / np.diff(words.firsts)[some]
         return out
 
-    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray, penalty: float = 1.0) -> None:
-        """Fit a logistic regression of the label on the evidence, by Newton's method."""
+    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray, penalty: float = 1.0) -> None:
+        """Fit a logistic regression of the label on the evidence, by Newton's method.
+
+        Each row counts by the number of documents that it stands for.
+        """
         if not len(evidence):
             return
-        self.centre, self.scale = evidence.mean(axis=0), evidence.std(axis=0) + 1e-6
+        count = stands_for / stands_for.mean()
+        self.centre = np.average(evidence, axis=0, weights=count)
+        self.scale = np.sqrt(np.average((evidence - self.centre) ** 2, axis=0, weights=count)) + 1e-6
         x = np.column_stack([(evidence - self.centre) / self.scale, np.ones(len(evidence))])
         ridge = penalty * np.eye(x.shape[1])
         for _ in range(30):
             p = 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
-            slope = x.T @ (toxic - p) - ridge @ self.weights
-            self.weights = self.weights + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, slope)
+            slope = x.T @ (count * (toxic - p)) - ridge @ self.weights
+            self.weights = self.weights + np.linalg.solve((x * (count * p * (1 - p))[:, None]).T @ x + ridge, slope)
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         x = (evidence - self.centre) / self.scale
@@ -138,12 +143,14 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_gra
 
     ``labels`` has ``doc_id`` and ``toxic``; a document with several labels is
     toxic if one says so, and null labels do not count.  A quarter of the sample
-    is kept for the weights.  The ``max_grams`` most frequent grams are kept.
+    is kept for the weights, where each class counts by its share of all labels.  The ``max_grams`` most frequent grams are kept.
     """
     spark = docs.sparkSession
     rated = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [rated.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents) for kind in (0, 1)]
     rows = [tuple(r) for part in chosen for r in part.collect()]  # bounded by max_documents
+    labelled = {r["toxic"]: r["count"] for r in rated.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    stands_for = [labelled.get(kind, 0) / max(1, sum(toxic == kind for _, toxic in rows)) for kind in (0, 1)]
     sample = F.broadcast(spark.createDataFrame(rows, "doc_id bigint, toxic int"))
     texts = docs.select("doc_id", "text").join(sample, "doc_id").select(
         (F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(4)) == 0).alias("held"), "toxic", "text")
@@ -175,7 +182,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_gra
                 yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], evidence], ["toxic", "evidence"])
 
     held = texts.where("held").select("toxic", "text").mapInArrow(weigh, "toxic int, evidence array<double>").toPandas()
-    model.calibrate(np.array(held["evidence"].tolist()), held["toxic"].to_numpy(float))
+    toxic = held["toxic"].to_numpy(int)
+    model.calibrate(np.array(held["evidence"].tolist()), toxic, np.array(stands_for)[toxic])
     return model
 
 

@@ -210,6 +210,20 @@ def test_toxicity_prefers_toxic_texts(spark):
     assert all((r.score >= 0.7) == (r.doc_id % 3 == 0 and r.doc_id < 240) for r in scores)
 
 
+def test_unknown_grams_are_judged_by_their_known_end(spark, tmp_path):
+    def code(gram):
+        return int.from_bytes(gram.encode(), "big")
+
+    # Made-up grams: after "ab", toxic documents go on with "q" and the others with "r".
+    grams = [(code(f"{first}{second}xyzab{last}"), int(last == "q"), int(last == "r"))
+             for first in "cdef" for second in "ghij" for last in "qr" if (first in "cd") == (last == "q")]
+    bits = toxicity.write_table(spark.createDataFrame(grams, "gram bigint, toxic bigint, ordinary bigint"), str(tmp_path))
+    model = toxicity.ToxicityModel(str(tmp_path), bits)
+    asked = np.array([code(x) for x in ("cgxyzabq", "tttttabq", "tttttabr", "tttttttt")], np.uint64)
+    seen, toxic, ordinary, unknown = model.ratios(asked)
+    assert seen > 0 and toxic > 0 > ordinary and unknown == 0
+
+
 def test_toxicity_score_follows_the_share_of_all_labels(spark):
     # Made-up labels that the texts say nothing about: one document in ten is toxic.
     rng = np.random.default_rng(6)

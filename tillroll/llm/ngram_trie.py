@@ -249,7 +249,7 @@ def mounted(folder: str) -> str:
     if folder.startswith("file:"):
         folder = "/" + folder[5:].lstrip("/")
     if not folder.startswith("/"):
-        raise ValueError(f"the trie needs a folder mounted on all machines, not {folder}")
+        raise ValueError(f"the model needs a folder mounted on all machines, not {folder}")
     return folder
 
 

@@ -3,30 +3,38 @@
 Each class, toxic and ordinary, predicts a letter from the letters before it in
 the word.  What a class has not seen enough falls back on one distribution that
 both share, built from continuation counts, so a rare expression says little
-and one that neither class has seen says nothing.  A word's evidence is the
+and one that neither class has seen is judged by the longest part of it that
+they have.  All grams of the sample are kept, in files that scoring tasks map
+into memory.  A word's evidence is the
 difference of the two log-likelihoods over its length.  A document is judged by
 its strongest words and its mean, so a few insults show in a long text too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import Words, hash_bucket, mix, table, text_words
+from tillroll.llm.common import Words, hash_bucket, mix, staged, table, text_words
+from tillroll.llm.ngram_trie import _write, mounted
+from tillroll.session import new_work_folder
 
 ORDER = 8
 DISCOUNT = 0.75
-SLOT_BITS = 20
+SHORTER = 2  # grams up to this order are few: 65,536 at most
+SHARD_GRAMS = 1_000_000
+RECENT_BITS = 19
 TOP_WORDS = 3
 TELLING = 0.2
 TOXIC = 0.7
 START = 1  # stands before the first letter of a word
 _BYTE = np.uint64(8)
+_ORDERS = np.random.default_rng(8).integers(1, 1 << 63, ORDER + 1, dtype=np.uint64)
 
 
 def gram_codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -43,10 +51,12 @@ def gram_codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return codes, begins
 
 
-def log_ratios(codes: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each gram's last letter under the toxic model less that under the ordinary one."""
+def log_ratios(codes: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Log-likelihood of each gram's last letter under the toxic model less that under the ordinary one.
+
+    ``shared`` is the probability that both give the letter after a shorter context.
+    """
     both = toxic + ordinary
-    shared = _continuation(codes, ORDER)
     contexts, which = np.unique(codes >> _BYTE, return_inverse=True)
     size = len(contexts)
     kinds, total = np.bincount(which, minlength=size), np.bincount(which, both, size)
@@ -63,38 +73,136 @@ def log_ratios(codes: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np
     return (logs[0] - logs[1]).astype(np.float32)
 
 
-def _continuation(codes: np.ndarray, order: int) -> np.ndarray:
-    """Shared lower-order probability of each gram's last letter, from the number of letters that precede the rest."""
-    if order == 1:
-        return np.full(len(codes), 1 / 256)
-    shorter = codes & np.uint64((1 << 8 * (order - 1)) - 1)
-    grams, which, before = np.unique(shorter, return_inverse=True, return_counts=True)
-    contexts, group = np.unique(grams >> _BYTE, return_inverse=True)
+def continued(codes: np.ndarray, before: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Shared probability of each gram's last letter, from the number of letters ``before`` it and the ``lower`` order."""
+    contexts, group = np.unique(codes >> _BYTE, return_inverse=True)
     total = np.bincount(group, before, len(contexts))
     kinds = np.bincount(group, minlength=len(contexts))
-    lower = _continuation(grams, order - 1)
-    likely = np.maximum(before - DISCOUNT, 0) / total[group] + DISCOUNT * kinds[group] / total[group] * lower
-    return likely[which]
+    return np.maximum(before - DISCOUNT, 0) / total[group] + DISCOUNT * kinds[group] / total[group] * lower
+
+
+def last_letters(codes: np.ndarray, order: int) -> np.ndarray:
+    return codes & np.uint64((1 << 8 * order) - 1)
+
+
+def gram_keys(codes: np.ndarray, order: int) -> np.ndarray:
+    """Hashes of grams that also tell their order."""
+    return mix(codes ^ _ORDERS[order])
+
+
+def smooth(codes: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, order: int, least: int,
+           lowest: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Smooth distinct grams of ``order`` and all their shorter ones down to ``least``.
+
+    Shorter grams count once for each letter that a class has seen before them.
+    ``lowest`` gives the shared probability of grams shorter than ``least``.
+    Returns the shared probability for each gram, and keys and log ratios of every order.
+    """
+    shorter, found = last_letters(codes, order - 1), []
+    if order == least:
+        shared = lowest(shorter)
+    else:
+        grams, which, before = np.unique(shorter, return_inverse=True, return_counts=True)
+        seen = [np.bincount(which, counts > 0, len(grams)) for counts in (toxic, ordinary)]
+        lower, found = smooth(grams, *seen, order - 1, least, lowest)
+        shared = continued(grams, before, lower)[which]
+    return shared, [*found, (gram_keys(codes, order), log_ratios(codes, toxic, ordinary, shared))]
+
+
+def write_table(counts: DataFrame, folder: str) -> int:
+    """Smooth ``gram, toxic, ordinary`` and write log ratios of all orders to ``folder``, in shards by key.
+
+    Returns the number of bits of a key that name its shard.
+    """
+    counts = staged(counts, "grams")
+    bits = (counts.count() // SHARD_GRAMS).bit_length()
+    seen = [F.max((F.col(kind) > 0).cast("int")).alias(kind) for kind in ("toxic", "ordinary")]
+    short = (counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (SHORTER + 1)) - 1)).alias("gram")).agg(*seen)
+             .groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * SHORTER) - 1)).alias("gram"))
+             .agg(F.count("*").alias("before"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+             .orderBy("gram").toPandas())  # bounded by SHORTER
+    grams = short["gram"].to_numpy(np.int64).view(np.uint64)
+    lower, found = smooth(grams, short["toxic"].to_numpy(float), short["ordinary"].to_numpy(float), SHORTER, 1,
+                          lambda codes: np.full(len(codes), 1 / 256))
+    shared = continued(grams, short["before"].to_numpy(float), lower)
+
+    def rows(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, ratios = (np.concatenate(x) for x in zip(*found, strict=True))
+        shards = (keys >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(shards), pa.array(keys.view(np.int64)), pa.array(ratios)], ["shard", "key", "ratio"])
+
+    def longer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = [batch for batch in batches if len(batch)]
+        if own:
+            codes, toxic, ordinary = (np.concatenate([batch.column(i).to_numpy() for batch in own]) for i in range(3))
+            yield rows(smooth(codes.view(np.uint64), toxic, ordinary, ORDER, SHORTER + 1, lambda x: shared[np.searchsorted(grams, x)])[1])
+
+    def write(part: pa.Table) -> pa.Table:
+        keys, shard = part.column("key").to_numpy().view(np.uint64), part.column("shard")[0].as_py()
+        order = np.argsort(keys)
+        _write(f"{folder}/{shard}", {"keys": keys[order], "ratios": part.column("ratio").to_numpy()[order]})
+        return pa.table({"written": [len(keys)]})
+
+    # Grams that share a context, and their shorter ones, end in the same letters before the last.
+    tail = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHORTER) - 1))
+    schema = "shard bigint, key bigint, ratio float"
+    table_rows = counts.repartition(tail).mapInArrow(longer, schema)
+    if len(grams):
+        table_rows = table_rows.union(counts.sparkSession.createDataFrame(pa.Table.from_batches([rows(found)]), schema))
+    table_rows.groupBy("shard").applyInArrow(write, "written bigint").agg(F.sum("written")).collect()
+    return bits
 
 
 class ToxicityModel:
-    """Log ratios of grams in a fixed-size hash table, and the weights that turn evidence into a score."""
-
-    def __init__(self, codes: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray):
-        self.ratios = np.zeros(1 << SLOT_BITS, np.float32)
-        self.marks = np.zeros(1 << SLOT_BITS, np.uint32)
-        if len(codes):
-            ratios = log_ratios(codes, np.asarray(toxic, float), np.asarray(ordinary, float))
-            strongest_last = np.argsort(np.abs(ratios), kind="stable")
-            slots, marks = self._slots(codes[strongest_last])
-            self.ratios[slots], self.marks[slots] = ratios[strongest_last], marks
+    """Log ratios of grams in a shared folder, and the weights that turn evidence into a score."""
+
+    def __init__(self, folder: str, bits: int):
+        self.folder, self.bits = folder, bits
+        self.shards: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.recent, self.recent_ratios = np.zeros(1 << RECENT_BITS, np.uint64), np.zeros(1 << RECENT_BITS)
         self.centre, self.scale = np.zeros(TOP_WORDS + 1), np.ones(TOP_WORDS + 1)
         self.weights = np.zeros(TOP_WORDS + 2)
 
-    @staticmethod
-    def _slots(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        spread = mix(codes)
-        return (spread >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (spread & np.uint64(0xFFFFFFFF)).astype(np.uint32) | np.uint32(1)
+    def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        if shard not in self.shards:
+            files = [f"{self.folder}/{shard}/{name}.npy" for name in ("keys", "ratios")]
+            self.shards[shard] = (tuple(np.load(file, mmap_mode="r") for file in files) if os.path.exists(files[1])
+                                  else (np.zeros(0, np.uint64), np.zeros(0, np.float32)))
+        return self.shards[shard]
+
+    def ratios(self, codes: np.ndarray) -> np.ndarray:
+        """Log ratio of each gram, or of the longest end of it that is known; 0 if none is."""
+        grams, which = np.unique(codes, return_inverse=True)
+        out, left = np.zeros(len(grams), np.float32), np.arange(len(grams))
+        for order in range(ORDER, 0, -1):
+            keys = gram_keys(last_letters(grams[left], order), order)
+            shards, known = keys >> np.uint64(63 - self.bits) >> np.uint64(1), np.zeros(len(left), bool)
+            for shard in np.unique(shards):
+                mine = np.flatnonzero(shards == shard)
+                members, ratios = self._shard(int(shard))
+                if len(members):
+                    at = np.minimum(np.searchsorted(members, keys[mine]), len(members) - 1)
+                    hit = members[at] == keys[mine]
+                    known[mine[hit]], out[left[mine[hit]]] = True, ratios[at[hit]]
+            left = left[~known]
+            if not len(left):
+                break
+        return out[which]
+
+    def word_ratios(self, words: Words) -> np.ndarray:
+        """Mean log ratio over the letters of each word; recent words are remembered."""
+        slots = (words.hashes >> np.uint64(64 - RECENT_BITS)).astype(np.int64)
+        out = self.recent_ratios[slots]
+        new = np.flatnonzero(self.recent[slots] != words.hashes)
+        if len(new):
+            hashes, once, which = np.unique(words.hashes[new], return_index=True, return_inverse=True)
+            at = new[once]
+            codes, begins = gram_codes(Words(words.lowered, words.starts[at], words.stops[at], hashes, np.array([0, len(at)])))
+            found = np.add.reduceat(self.ratios(codes), begins) / (words.stops[at] - words.starts[at])
+            out[new] = found[which]
+            _, last = np.unique(slots[at], return_index=True)
+            self.recent[slots[at[last]]], self.recent_ratios[slots[at[last]]] = hashes[last], found[last]
+        return out
 
     def evidence(self, words: Words) -> np.ndarray:
         """Per document: its strongest words' mean log ratios, strongest first, and the mean over all words."""
@@ -102,10 +210,7 @@ class ToxicityModel:
         out = np.zeros((documents, TOP_WORDS + 1))
         if not len(words.starts):
             return out
-        codes, begins = gram_codes(words)
-        slots, marks = self._slots(codes)
-        ratios = np.where(self.marks[slots] == marks, self.ratios[slots], 0)
-        by_word = np.add.reduceat(ratios, begins) / (words.stops - words.starts)
+        by_word = self.word_ratios(words)
         owner = np.repeat(np.arange(documents), np.diff(words.firsts))
         order = np.lexsort((-by_word, owner))
         some = np.diff(words.firsts) > 0
@@ -138,12 +243,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_grams: int = 250_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 8000) -> ToxicityModel:
     """Fit the model on at most ``max_documents`` labelled documents of each class, chosen by hash.
 
     ``labels`` has ``doc_id`` and ``toxic``; a document with several labels is
     toxic if one says so, and null labels do not count.  A quarter of the sample
-    is kept for the weights, where each class counts by its share of all labels.  The ``max_grams`` most frequent grams are kept.
+    is kept for the weights, where each class counts by its share of all labels.
     """
     spark = docs.sparkSession
     rated = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -170,9 +275,9 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_gra
                     ["gram", "toxic", "ordinary"])
 
     counts = (texts.where("not held").select("toxic", "text").mapInArrow(count, "gram bigint, toxic bigint, ordinary bigint")
-              .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-              .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(max_grams).toPandas())
-    model = ToxicityModel(counts["gram"].to_numpy(np.int64).view(np.uint64), counts["toxic"], counts["ordinary"])
+              .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    folder = mounted(new_work_folder(spark, "toxicity"))
+    model = ToxicityModel(folder, write_table(counts, folder))
     shared = spark.sparkContext.broadcast(model)
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +294,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_gra
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     """Score from 0 to 1 of every whole text; a null or empty one gets the score that stands for no evidence."""
-    shared = SparkSession.active().sparkContext.broadcast(model)  # a fixed-size table
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -307,6 +307,11 @@ def secrets_in(text: Column, rules: Sequence[Rule] = BASE_RULES + ISSUED_RULES)
     return scan(text)
 
 
+def _of(spans: Column, rules: Sequence[Rule]) -> Column:
+    """The spans of these rules."""
+    return F.filter(spans, lambda s: reduce(Column.__or__, (s["kind"] == rule.kind for rule in rules)))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["stop"])), ",")
 
@@ -317,8 +322,6 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     A null text counts as empty.  Repeated rows each give a row.
     """
     found = table(sf_dir, "documents", spark).select("doc_id", secrets_in(F.col("text")).alias("found"))
-    is_base = lambda s: reduce(Column.__or__, (s["kind"] == rule.kind for rule in BASE_RULES))
-    counts = [F.size(F.filter("found", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long").alias(f"n_{rule.kind}")
-              for rule in BASE_RULES]
-    return found.select("doc_id", *counts, F.sha2(_listed(F.filter("found", is_base)), 256).alias("base_sha256"),
-                        _listed(F.col("found")).alias("spans"))
+    spans = F.col("found")
+    return found.select("doc_id", *(F.size(_of(spans, [rule])).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES),
+                        F.sha2(_listed(_of(spans, BASE_RULES)), 256).alias("base_sha256"), _listed(spans).alias("spans"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.decimals import conform_price
 from tillroll.operators.ranking import number_rows
+from tillroll.session import written
 from tillroll.sources.tables import Feeds, Star
 
 PRODUCT_VALUES = ["product_name", "category", "price"]
@@ -92,18 +93,18 @@ def upsert(target: DataFrame, newest: DataFrame, surrogate: str, key: str, value
     """
     if mark is None:
         mark = high_water_mark(target, surrogate)
-    newest = newest.checkpoint()  # as large as the batches, not the store; read for the keys and for the values
-    new_rows = newest.join(target.select(key), key, "left_anti").select(key, "first_seq", "_since")
+    # Only what arrives is ever the side that may be broadcast: a small batch never shuffles the store.
+    newest = written(newest, "newest")
+    held = target.select(key).join(newest.select(key), key, "left_semi")
+    new_rows = newest.join(held, key, "left_anti").select(key, "first_seq", "_since")
     new_keys = (number_rows(new_rows, [F.col("first_seq"), F.col(key)], "_number")
                 .select(key, "first_seq", "_since", (F.col("_number") + F.lit(mark)).alias(surrogate)))
-    incoming = (newest.join(new_keys.select(key, F.col(surrogate).alias("_new_key")), key, "left")
-                .withColumn("_incoming", F.lit(True)))
-    t = target.select(surrogate, key, *values)
-    take_new = F.col("_incoming").isNotNull()
-    merged = (t.join(incoming, key, "full_outer")
-              .select(F.coalesce(t[surrogate], F.col("_new_key")).alias(surrogate), key,
-                      *[F.when(take_new, incoming[v]).otherwise(t[v]).alias(v) for v in values],
-                      F.when(F.col("_new_key").isNotNull(), F.col("_since")).alias("_since")))
+    incoming = newest.select(key, *[F.col(v).alias(f"_new_{v}") for v in values], F.lit(True).alias("_incoming"))
+    kept = (target.select(surrogate, key, *values).join(incoming, key, "left")
+            .select(surrogate, key, *[F.when(F.col("_incoming"), F.col(f"_new_{v}")).otherwise(F.col(v)).alias(v) for v in values],
+                    F.lit(None).cast("bigint").alias("_since")))
+    added = newest.drop("first_seq", "_since").join(new_keys, key).select(surrogate, key, *values, "_since")
+    merged = kept.unionByName(added)
     return Upserted(merged, new_keys, mark)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session running tillroll jobs should carry.  Time zone UTC
 # keeps zoneless timestamps from shifting; AQE re-plans joins at run time and
@@ -61,3 +61,14 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused sub-folder of the shared folder for one job run."""
     return f"{shared_folder(spark)}/tillroll-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Unlike a checkpoint, the files tell Spark their size, so a small table is
+    broadcast to a large one instead of shuffling both.
+    """
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

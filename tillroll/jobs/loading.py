@@ -60,11 +60,9 @@ def reset_and_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_batch_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the last batch the gated load applied against the store it left."""
+    """Apply every batch that the gated load applied once more, each by itself, to the store it left."""
     store, out = _gated(spark, folder)
-    if not out.applied:
-        return store_jobs.compare_stars(out.star, out.star)
-    return store_jobs.replay_batch(spark, store, read_feeds(spark, folder), out.applied[-1])
+    return store_jobs.replay_each_batch(spark, store, read_feeds(spark, folder), out.applied)
 
 
 def merged_sales_kpis(spark: SparkSession, folder: str) -> DataFrame:

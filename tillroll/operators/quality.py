@@ -43,6 +43,9 @@ DETAILS = {
     "valid_product_refs": "order products exist",
 }
 
+# The checks that a batch without any record fails.
+EMPTY_BATCH_FAILS = CHECK_ORDER[:4]
+
 
 class QualityGateError(RuntimeError):
     """Raised when a batch fails one or more quality checks."""

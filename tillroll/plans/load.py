@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.merge import MergeResult, batch_counts, merge_batches
-from tillroll.operators.quality import batch_ids, batch_verdicts
+from tillroll.operators.quality import EMPTY_BATCH_FAILS, batch_ids, batch_verdicts
 from tillroll.plans.refusals import settle
 from tillroll.sources.store import VersionedStore, store_marks
 from tillroll.sources.tables import Feeds, Star
@@ -38,18 +38,22 @@ class LoadOutcome:
 
 
 def load_batches(spark: SparkSession, star: Star, feeds: Feeds, gated: bool = True,
-                 marks: dict[str, int] | None = None) -> LoadOutcome:
+                 marks: dict[str, int] | None = None, expected: DataFrame | None = None) -> LoadOutcome:
     """Apply every batch of ``feeds`` to ``star`` in batch_id order (nothing is written here).
 
     With ``gated`` a batch must first pass all eleven quality checks.  A batch
     that would write a row breaking a constraint is refused.  Refused batches
-    change nothing and report zero counts.
+    change nothing and report zero counts.  Batches of ``expected`` (batch_id)
+    that have no record in any feed are judged as empty ones.
     """
     if gated:
         verdicts = {r.batch_id: (bool(r.passed_gate), list(r.failed_checks))
                     for r in batch_verdicts(feeds).collect()}
     else:
         verdicts = {r.batch_id: (True, []) for r in batch_ids(feeds).collect()}
+    if expected is not None:
+        empty = (False, EMPTY_BATCH_FAILS) if gated else (True, [])
+        verdicts |= {r.batch_id: empty for r in expected.select("batch_id").distinct().collect() if r.batch_id not in verdicts}
     all_ids = sorted(verdicts)
     candidates = [b for b in all_ids if verdicts[b][0]]
     applied = settle(star, feeds, candidates)
@@ -73,18 +77,20 @@ def as_direct(batches: DataFrame) -> DataFrame:
 
 
 def load_and_publish(spark: SparkSession, star: Star, feeds: Feeds, store: VersionedStore,
-                     gated: bool = True, marks: dict[str, int] | None = None) -> LoadOutcome:
+                     gated: bool = True, marks: dict[str, int] | None = None, expected: DataFrame | None = None,
+                     side_outputs: dict[str, DataFrame] | None = None) -> LoadOutcome:
     """Load and write the result as a new completed store version.
 
     The merged tables, the per-batch results and the rejected order records
-    are written first and the completion marker last.
+    are written first, with any other ``side_outputs``, and the completion
+    marker last.
     """
-    outcome = load_batches(spark, star, feeds, gated, marks)
+    outcome = load_batches(spark, star, feeds, gated, marks, expected)
     rejected = (outcome.merge.resolved.where(~F.col("resolved"))
                 .select("batch_id", "_seq", "source_order_id", "source_user_id",
                         "source_product_id"))
     store.write(outcome.star, outcome.marks,
-                {"batch_results": outcome.batches, "rejected_orders": rejected})
+                {"batch_results": outcome.batches, "rejected_orders": rejected, **(side_outputs or {})})
     published = store.read()
     return LoadOutcome(store.side_output("batch_results"), published, store.marks(),
                        outcome.applied, outcome.merge)

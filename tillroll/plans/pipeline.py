@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import reports
 from tillroll.operators.dashboard import (SalesFilter, filtered_category_revenue, filtered_kpis,
                                           filtered_top_customers, monthly_trend)
-from tillroll.operators.quality import QualityGateError, batch_verdicts
+from tillroll.operators.quality import QualityGateError, batch_verdicts, quality_report
 from tillroll.plans.load import load_and_publish
+from tillroll.plans.store_jobs import reset_and_reload
 from tillroll.sources.generate import generate_batch
 from tillroll.sources.store import VersionedStore, store_marks
-from tillroll.sources.tables import Star
+from tillroll.sources.tables import Feeds, Star
 
 REPORTS = {
     "sales": lambda s: reports.sales_kpis(s.orders, s.products),
@@ -59,6 +63,36 @@ def generate_gate_load_report(spark: SparkSession, store: VersionedStore, initia
     return out
 
 
+# What names a row of each report in the long form; its other columns are the measures.
+ITEMS = {"sales": [], "ltv": ["user_id"], "cohort": ["cohort", "month_number"], "category": ["category"]}
+
+
+def as_values(name: str, report: DataFrame) -> DataFrame:
+    """A named report with one row per value: report, item, measure, value (text; null stays null)."""
+    keys = ITEMS[name]
+    item = F.concat_ws("/", *(F.col(key).cast("string") for key in keys)) if keys else F.lit("all")
+    measures = [c for c in report.columns if c not in keys]
+    pairs = [x for c in measures for x in (F.lit(c), F.col(c).cast("string"))]
+    return report.select(F.lit(name).alias("report"), item.alias("item"), F.stack(F.lit(len(measures)), *pairs).alias("measure", "value"))
+
+
+def reload_and_report(spark: SparkSession, store: VersionedStore, feeds: Feeds, names: Sequence[str] = tuple(REPORTS)) -> DataFrame:
+    """Report quality, replace the store by a fresh load of every passing batch, then give the named reports.
+
+    Returns report, item, measure and value.  The rows of 'quality' have the
+    batch as item and the check as measure, and are settled before anything is
+    written.  The version that the store had stays the newest until the load is
+    complete.  An unknown report name is a KeyError, raised first.
+    """
+    unknown = [name for name in names if name not in REPORTS]
+    if unknown:
+        raise KeyError(f"no report named {', '.join(unknown)}; there are {', '.join(REPORTS)}")
+    quality = quality_report(feeds).select(F.lit("quality").alias("report"), F.col("batch_id").cast("string").alias("item"),
+                                           F.col("check_name").alias("measure"), F.col("status").alias("value")).checkpoint()
+    star = reset_and_reload(spark, store, feeds).star
+    return reduce(DataFrame.unionByName, (as_values(name, named_report(star, name)) for name in names), quality)
+
+
 def dashboard_panels(star: Star, flt: SalesFilter) -> dict[str, DataFrame]:
     """Every dashboard panel for one filter; the cohort heatmap ignores the filter."""
     return {

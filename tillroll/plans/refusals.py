@@ -100,49 +100,29 @@ def _versions(stored: DataFrame, written: DataFrame, key: str, values: list[str]
     return s.unionByName(w).withColumn("_prior", prior).where(~F.col("_stored_row"))
 
 
-def judge(prep: Prepared, star: Star, applied_batches: list[int]) -> DataFrame:
-    """Per candidate batch: batch_id, refused (a written row breaks a constraint)."""
-    applied = F.col("batch_id").isin(applied_batches) if applied_batches else F.lit(False)
+def _is_applied(applied_batches: list[int]) -> Column:
+    return F.col("batch_id").isin(applied_batches) if applied_batches else F.lit(False)
+
 
-    # Products and users: changed rows with a bad value.
+def changed_rows(prep: Prepared, star: Star, applied_batches: list[int]) -> dict[str, DataFrame]:
+    """Per stored table, the rows that each candidate batch would insert or change, if only
+    ``applied_batches`` had been applied before it.
+
+    Columns: batch_id, the merge key, ``_v`` (the new values), ``_inserted`` and ``_bad`` (a value breaks a constraint).
+    """
+    applied = _is_applied(applied_batches)
     pv = _versions(prep.stored_products, prep.products.drop("_bad"), "source_product_id",
                    PRODUCT_VALUES, applied).join(
         prep.products.select("batch_id", "source_product_id", "_bad"),
         ["batch_id", "source_product_id"])
     p_changed = F.col("_prior").isNull() | _differs(F.col("_prior.v"), F.col("_v"), PRODUCT_VALUES)
-    p_bad = pv.where(p_changed & F.col("_bad")).select("batch_id")
+    products = pv.where(p_changed).select("batch_id", "source_product_id", "_v", F.col("_prior").isNull().alias("_inserted"), "_bad")
 
     uv = _versions(prep.stored_users, prep.users.drop("_bad"), "source_user_id", USER_VALUES,
                    applied).join(prep.users.select("batch_id", "source_user_id", "_bad"),
                                  ["batch_id", "source_user_id"])
     u_changed = F.col("_prior").isNull() | _differs(F.col("_prior.v"), F.col("_v"), USER_VALUES)
-    u_written = uv.where(u_changed).select("batch_id", "source_user_id",
-                                           F.col("_v.email").alias("email"), "_bad")
-    u_bad = u_written.where(F.col("_bad")).select("batch_id")
-
-    # Email holders once batch b is applied: b's own rows, plus every other
-    # key's latest applied version before b (or its stored row).
-    own = prep.users.select("batch_id", F.col("source_user_id").alias("holder"),
-                            F.col("email").alias("held"))
-    hist = (prep.users.where(applied).select("batch_id", "source_user_id", "email")
-            .unionByName(prep.store_user_keys.select(
-                F.lit(BEFORE_ALL).cast("bigint").alias("batch_id"), "source_user_id", "email")))
-    nxt = Window.partitionBy("source_user_id").orderBy("batch_id")
-    spans = hist.withColumn("_until", F.lead("batch_id").over(nxt)).select(
-        F.col("source_user_id").alias("holder"), F.col("email").alias("held"),
-        F.col("batch_id").alias("_from"), "_until")
-    w = u_written.where(F.col("email").isNotNull()).alias("w")
-    clash_own = w.join(own.alias("o"), (F.col("w.batch_id") == F.col("o.batch_id"))
-                       & (F.col("w.email") == F.col("o.held"))
-                       & (F.col("w.source_user_id") != F.col("o.holder")), "left_semi")
-    older = w.join(spans.alias("s"), (F.col("w.email") == F.col("s.held"))
-                   & (F.col("w.source_user_id") != F.col("s.holder"))
-                   & (F.col("s._from") < F.col("w.batch_id"))
-                   & (F.col("s._until").isNull() | (F.col("s._until") >= F.col("w.batch_id"))),
-                   "inner").select("w.batch_id", "w.source_user_id", F.col("s.holder"))
-    # A holder that writes its own row in batch b is judged by that row instead.
-    older = older.join(own.select("batch_id", "holder"), ["batch_id", "holder"], "left_anti")
-    u_clash = clash_own.select("batch_id").unionByName(older.select("batch_id"))
+    users = uv.where(u_changed).select("batch_id", "source_user_id", "_v", F.col("_prior").isNull().alias("_inserted"), "_bad")
 
     # Orders: resolve against stored keys, keys first applied in an earlier
     # (or the same) batch, and the batch's own records.
@@ -172,11 +152,43 @@ def judge(prep: Prepared, star: Star, applied_batches: list[int]) -> DataFrame:
     base = ["source_user_id", "source_product_id", "order_date", "quantity"]
     o_changed = (F.col("_prior").isNull() | _differs(F.col("_prior.v"), F.col("_v"), base)
                  | (F.col("_prior.stored") & _differs(F.col("_prior.v"), F.col("_v"), ["uid0", "pid0"])))
-    o_bad = ov.where(o_changed & (F.col("_v.order_date").isNull() | F.col("_v.quantity").isNull()
-                                  | (F.col("_v.quantity") <= 0))).select("batch_id")
+    o_bad = F.col("_v.order_date").isNull() | F.col("_v.quantity").isNull() | (F.col("_v.quantity") <= 0)
+    orders = ov.where(o_changed).select("batch_id", "source_order_id", "_v", F.col("_prior").isNull().alias("_inserted"), o_bad.alias("_bad"))
+    return {"store_products": products, "store_users": users, "store_orders": orders}
+
+
+def judge(prep: Prepared, star: Star, applied_batches: list[int]) -> DataFrame:
+    """The candidate batches (batch_id) that are refused because a row they write breaks a constraint."""
+    applied = _is_applied(applied_batches)
+    changed = changed_rows(prep, star, applied_batches)
+    bad = [rows.where(F.col("_bad")).select("batch_id") for rows in changed.values()]
+    u_written = changed["store_users"].select("batch_id", "source_user_id", F.col("_v.email").alias("email"))
+
+    # Email holders once batch b is applied: b's own rows, plus every other
+    # key's latest applied version before b (or its stored row).
+    own = prep.users.select("batch_id", F.col("source_user_id").alias("holder"),
+                            F.col("email").alias("held"))
+    hist = (prep.users.where(applied).select("batch_id", "source_user_id", "email")
+            .unionByName(prep.store_user_keys.select(
+                F.lit(BEFORE_ALL).cast("bigint").alias("batch_id"), "source_user_id", "email")))
+    nxt = Window.partitionBy("source_user_id").orderBy("batch_id")
+    spans = hist.withColumn("_until", F.lead("batch_id").over(nxt)).select(
+        F.col("source_user_id").alias("holder"), F.col("email").alias("held"),
+        F.col("batch_id").alias("_from"), "_until")
+    w = u_written.where(F.col("email").isNotNull()).alias("w")
+    clash_own = w.join(own.alias("o"), (F.col("w.batch_id") == F.col("o.batch_id"))
+                       & (F.col("w.email") == F.col("o.held"))
+                       & (F.col("w.source_user_id") != F.col("o.holder")), "left_semi")
+    older = w.join(spans.alias("s"), (F.col("w.email") == F.col("s.held"))
+                   & (F.col("w.source_user_id") != F.col("s.holder"))
+                   & (F.col("s._from") < F.col("w.batch_id"))
+                   & (F.col("s._until").isNull() | (F.col("s._until") >= F.col("w.batch_id"))),
+                   "inner").select("w.batch_id", "w.source_user_id", F.col("s.holder"))
+    # A holder that writes its own row in batch b is judged by that row instead.
+    older = older.join(own.select("batch_id", "holder"), ["batch_id", "holder"], "left_anti")
+    u_clash = clash_own.select("batch_id").unionByName(older.select("batch_id"))
 
-    refused = reduce(DataFrame.unionByName, [p_bad, u_bad, u_clash, o_bad]).distinct()
-    return refused
+    return reduce(DataFrame.unionByName, [*bad, u_clash]).distinct()
 
 
 def settle(star: Star, feeds: Feeds, candidates: list[int]) -> list[int]:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.merge import ORDER_VALUES, PRODUCT_VALUES, USER_VALUES
 from tillroll.operators.quality import batch_ids
 from tillroll.plans.load import LoadOutcome, load_and_publish, load_batches
+from tillroll.plans.refusals import changed_rows, judge, prepare
+from tillroll.session import written
 from tillroll.sources.schemas import SCHEMAS, STORE_KEYS, STORE_TABLES
 from tillroll.sources.store import VersionedStore, store_marks
 from tillroll.sources.tables import Feeds, Star, empty_star
@@ -93,6 +97,38 @@ def replay_batch(spark: SparkSession, store: VersionedStore, feeds: Feeds, batch
                                        "inserted bigint, changed bigint")
 
 
+def replay_each_batch(spark: SparkSession, store: VersionedStore, feeds: Feeds, batches: list[int]) -> DataFrame:
+    """What applying each of ``batches`` again, by itself, would change in the newest store version.
+
+    No replay sees another: every batch is judged and compared as if it alone
+    followed the stored version, all of them in one pass over the feeds.  One
+    row per batch and table: batch_id, table_name, rows_before, rows_after,
+    inserted, changed.  A replay that would break a constraint changes nothing.
+
+    If any replay changes a row, the changed rows are written under ``replays``
+    beside the store's versions, by table and batch; the store itself stays.
+    """
+    star = store.read()
+    prep = prepare(star, feeds, F.col("batch_id").isin(batches))
+    refused = judge(prep, star, []).withColumn("_refused", F.lit(True)).checkpoint()
+    rows = {name: written(changed.join(refused, "batch_id", "left_anti"), "replayed")
+            for name, changed in changed_rows(prep, star, []).items()}
+    sizes = {name: star.table(name).count() for name in STORE_TABLES}
+    every = spark.createDataFrame([(b, name, n) for b in batches for name, n in sizes.items()],
+                                  "batch_id bigint, table_name string, rows_before bigint")
+    counts = reduce(DataFrame.unionByName, (
+        changed.groupBy("batch_id").agg(F.count_if("_inserted").alias("inserted"), F.count_if(~F.col("_inserted")).alias("changed"))
+        .withColumn("table_name", F.lit(name)) for name, changed in rows.items()))
+    for name, changed in rows.items():
+        if not changed.isEmpty():
+            (changed.select("batch_id", STORE_KEYS[name][1], "_v.*", F.col("_inserted").alias("inserted"))
+             .write.partitionBy("batch_id").parquet(store.path_of("replays", name)))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return every.join(counts, ["batch_id", "table_name"], "left").select(
+        "batch_id", "table_name", "rows_before", (F.col("rows_before") + count("inserted")).alias("rows_after"),
+        count("inserted").alias("inserted"), count("changed").alias("changed"))
+
+
 def reset_and_reload(spark: SparkSession, store: VersionedStore, feeds: Feeds) -> LoadOutcome:
     """Gated load of every batch into empty tables, published as a new version.
 

@@ -68,6 +68,10 @@ class VersionedStore:
     def version_path(self, version: int) -> str:
         return f"{self.root}/v{version:06d}"
 
+    def path_of(self, *names: str) -> str:
+        """Where a table that belongs to the store, but to none of its versions, is kept."""
+        return "/".join([self.root, *names])
+
     def latest(self) -> int | None:
         done = self.versions()
         return done[-1] if done else None

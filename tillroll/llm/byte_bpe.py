@@ -7,7 +7,7 @@ leaves, each a walk to the root, so a piece of n bytes takes O(n log n) steps.
 The trees of many pieces are rows of one array and merge in step.
 
 Most words repeat, so each task remembers the ids of the words it has met, in
-a memory of bounded size; forgetting a word costs time only.
+a memory of bounded size, until it ends; forgetting a word costs time only.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ _NONE = np.int64(1) << np.int64(62)
 class BytePairCodec:
     """Encoder and decoder for a file of token ranks, one ``base64-token rank`` pair per line."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, remember: int = 1_000_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, remember: int = 64 << 20):
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
@@ -51,13 +51,18 @@ class BytePairCodec:
         self._byte_pairs[:256, :256] = self._ranks(self._byte_ids[left], self._byte_ids[right]).reshape(256, 256)
         self._split = regex.compile(pattern)
         self._remember = remember
-        self._after_space: dict[str, bytes] = {}
+        self.forget()
 
     @classmethod
     def from_file(cls, path: str) -> BytePairCodec:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
+    def forget(self) -> None:
+        """Drop all remembered words."""
+        self._after_space: dict[str, bytes] = {}
+        self._held = 0
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of neighbours; no neighbour or no such token gives the largest value."""
         keys = (left << 32) | right
@@ -150,8 +155,9 @@ class BytePairCodec:
         cut = [_parts(text) for text in texts]
         known = self._after_space
         missing = list({word for words in cut for word in words[1:]} - known.keys())
-        if len(known) + len(missing) > self._remember:
-            known.clear()
+        if self._held > self._remember:
+            self.forget()
+            known = self._after_space
             missing = list({word for words in cut for word in words[1:]})
         known.update(zip(missing, self._encode_parts([" " + word for word in missing]), strict=True))
         heads = self._encode_parts([words[0] for words in cut])
@@ -159,6 +165,7 @@ class BytePairCodec:
                for head, words in zip(heads, cut, strict=True)]
         for word in [word for word in missing if len(word) > 64]:
             del known[word]
+        self._held += 256 * len(missing)  # about what a word of usual length takes with its ids
         return out
 
     def decode(self, packed: bytes) -> bytes:
@@ -194,7 +201,7 @@ def codec(path: str) -> BytePairCodec:
     return _CODECS[path]
 
 
-def text_groups(column: pa.Array, limit: int = 4 << 20) -> Iterator[list[str]]:
+def text_groups(column: pa.Array, limit: int = 1 << 20) -> Iterator[list[str]]:
     """Texts of a column in groups of about ``limit`` characters; null counts as empty."""
     group, size = [], 0
     for value in column:
@@ -219,10 +226,13 @@ def encode_documents(docs: DataFrame, ranks_path: str, summarise: Callable[[Byte
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(ranks_path)
-        for batch in batches:
-            rows = [summarise(coder, ids) for group in text_groups(batch.column(1)) for ids in coder.encode(group)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(list(column)) for column in zip(*rows, strict=True))], [id_col, *names])
+        try:
+            for batch in batches:
+                rows = [summarise(coder, ids) for group in text_groups(batch.column(1)) for ids in coder.encode(group)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), *(pa.array(list(column)) for column in zip(*rows, strict=True))], [id_col, *names])
+        finally:
+            coder.forget()  # the process goes on to other tasks
 
     kind = dict(docs.dtypes)[id_col]
     return docs.select(id_col, text_col).mapInArrow(encode, f"{id_col} {kind}, {schema}")

@@ -21,6 +21,7 @@ from tillroll.llm.common import Words, hash_bucket, table, text_words
 UNKNOWN = "und"
 WINDOW = 32
 REMEMBERED_WORDS = 1_000_000
+SURE = 0.45  # least score of a text that is in a language: 999 of 1,000 held-out documents reach it, a quarter of random letters do
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -206,7 +207,7 @@ def language_of(text: Column, network: ByteNetwork) -> Column:
     def label(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         labels, names = WordLabels(shared.value), np.array([*shared.value.languages, UNKNOWN], object)
         for column in texts:
-            found = [labels.document_sums(words) for _, _, words in text_words(column, 4 << 20)]
+            found = [labels.document_sums(words) for _, _, words in text_words(column)]
             sums = np.concatenate([*found, np.zeros((0, len(names) - 1))])
             total = sums.sum(axis=1)
             best, score = np.full(len(sums), len(names) - 1), np.zeros(len(sums))

@@ -2,10 +2,15 @@
 
 A document is the set of its word shingles, sketched by the smallest hash in
 each of 128 ranges.  In each of several independent trees, documents branch by
-selected sketch values: those that share a value meet in a node.  The members
-of a small node are compared with each other.  A large node is split further
-by more values, and its members are also compared with twelve of its own, so a
-huge group of copies is tied together without comparing all its pairs.
+selected sketch values: those that share the values meet in a node.  The members
+of a small node are compared with each other.  From a large node each member
+branches on by the smallest of its values that are uncommon there, so what all
+members share, such as a template, doesn't hold them together.
+
+A huge group of copies would stay together in every tree.  So before the trees,
+members of large nodes are compared with a few chosen ones of the same node, and
+linked members become one group.  From then on only links between different
+groups are looked for, and a node with a single group is done.
 
 Sketches only propose links.  A link counts once the full sets confirm it.
 Texts with equal sets are one member throughout.
@@ -25,10 +30,13 @@ from tillroll.llm.components import connected_components
 
 BINS = 128
 TREES = 12
-LEVELS = 4
+TYING_TREES = 4  # trees whose large nodes tie groups of copies together first
+DEEP_TREES = 6  # trees that branch on from large nodes; members that are much alike meet in most trees
 SMALL_NODE = 24
 CHOSEN = 12  # members of a large node that all others are compared with
-PARTS = 8
+BRANCHES = 8  # nodes that a member of a large node of the first level goes on to
+LATER_BRANCHES = 2  # the same on later levels, where each member is in several nodes already
+PART = 4096  # members of a large node that share a task, as a rule
 SLACK = 0.12  # how far a long text's sketch may fall short of the wanted similarity: over three standard errors
 SPREAD = 110  # with so many shingles a sketch, whose empty ranges borrow, has twice a long text's variance
 SHORT = 64  # sketches of texts with fewer shingles say too little to rule a pair out
@@ -124,86 +132,131 @@ def may_link(like: np.ndarray, one: np.ndarray, two: np.ndarray, percent: int) -
 
 
 def _compare_small(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare all members of each node; rows come sorted by node, and none has more than ``SMALL_NODE``."""
+    """Compare members of different groups in each node; rows come sorted by node, and none has more than ``SMALL_NODE``."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, member, size = (np.zeros(0, np.int64) for _ in range(3))
+        path, member, group, size = (np.zeros(0, np.int64) for _ in range(4))
         sketch = np.zeros((0, BINS), np.uint16)
         for batch in batches:
             old = len(path)  # the end of the last batch, whose node may go on
-            path = np.concatenate([path, batch.column(0).to_numpy()])
-            member = np.concatenate([member, batch.column(1).to_numpy()])
-            size = np.concatenate([size, batch.column(2).to_numpy()])
-            sketch = np.concatenate([sketch, _sketch(batch.column(3))])
+            path, member, group, size = (np.concatenate([x, batch.column(i).to_numpy()]) for i, x in enumerate((path, member, group, size)))
+            sketch = np.concatenate([sketch, _sketch(batch.column(4))])
             for apart in range(1, SMALL_NODE):
                 at = np.arange(max(old, apart), len(path))
                 at = at[path[at] == path[at - apart]]
                 if not len(at):
                     break
+                at = at[group[at] != group[at - apart]]
                 like = (sketch[at] == sketch[at - apart]).mean(axis=1)
                 good = may_link(like, size[at], size[at - apart], percent)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(member[at[good]]), pa.array(member[at[good] - apart]), pa.array(like[good])], ["a", "b", "likeness"])
-            path, member, size, sketch = (x[-SMALL_NODE:] for x in (path, member, size, sketch))
+            path, member, group, size, sketch = (x[-SMALL_NODE:] for x in (path, member, group, size, sketch))
 
     return compare
 
 
-def _branch(percent: int, level: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare members of large nodes with the chosen ones, and send each on to a smaller node."""
-    def branch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            path, member = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            size, sketch = batch.column(2).to_numpy(), _sketch(batch.column(3))
-            nothing = pa.nulls(len(path), pa.int64())
-            others, sizes = (batch.column(i).flatten().to_numpy().reshape(len(path), CHOSEN) for i in (4, 5))
-            marks = _sketch(batch.column(6).flatten()).reshape(len(path), CHOSEN, BINS)
-            like = np.stack([(sketch == marks[:, i]).mean(axis=1) for i in range(CHOSEN)], axis=1)
-            row, which = np.nonzero(may_link(like, size[:, None], sizes, percent) & (others != member[:, None]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(member[row]), pa.array(others[row, which]), pa.array(like[row, which]), pa.nulls(len(row), pa.int64())],
-                ["a", "b", "likeness", "path"])
-            coordinate = (mix(path + _FACTORS[level + TREES]) % np.uint64(BINS)).astype(np.int64)
-            value = sketch[np.arange(len(path)), coordinate].astype(np.uint64)
-            child = mix(path ^ mix(value * np.uint64(BINS) + coordinate.astype(np.uint64)))
-            yield pa.RecordBatch.from_arrays([pa.array(member), nothing, pa.nulls(len(path), pa.float64()), _signed(child)],
-                                             ["a", "b", "likeness", "path"])
-
-    return branch
+def branches(path: np.ndarray, sketch: np.ndarray, marks: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes, ``most`` at most, that each member of a large node goes on to, and how many they are.
+
+    ``marks`` has the sketches of the node's chosen members.  A value that two
+    of them hold is common there; of its other values a member takes those with
+    the smallest hashes, which two members with such values in common pick alike.
+    """
+    held = np.zeros(sketch.shape, np.int8)
+    for i in range(marks.shape[1]):
+        held += sketch == marks[:, i]
+    values = sketch.astype(np.uint64) * np.uint64(BINS) + np.arange(1, BINS + 1, dtype=np.uint64)
+    nodes = np.where(held < 2, mix(path[:, None] ^ mix(values)), ~np.uint64(0))
+    nodes = np.sort(np.partition(nodes, most, axis=1)[:, :most], axis=1)
+    return nodes, (nodes < ~np.uint64(0)).sum(axis=1)
+
+
+def _meet_chosen(percent: int, most: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The likeliest link of each member of a large node to a chosen one of another group, and the nodes it goes on to."""
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), 2048):
+                batch = whole.slice(start, 2048)
+                path, member, group, size = (batch.column(i).to_numpy() for i in range(4))
+                sketch = _sketch(batch.column(4))
+                others, groups, sizes = (batch.column(i).flatten().to_numpy().reshape(len(path), CHOSEN) for i in (5, 6, 7))
+                marks = _sketch(batch.column(8).flatten()).reshape(len(path), CHOSEN, BINS)
+                like = np.stack([(sketch == marks[:, i]).mean(axis=1) for i in range(CHOSEN)], axis=1)
+                like[~may_link(like, size[:, None], sizes, percent) | (groups == group[:, None])] = -1
+                best = like.argmax(axis=1)
+                like = like[np.arange(len(path)), best]
+                nodes, counts = np.zeros((len(path), 0), np.uint64), np.zeros(len(path), np.int64)
+                if most:
+                    nodes, counts = branches(path.view(np.uint64), sketch, marks, most)
+                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+                nodes = _signed(nodes[np.arange(nodes.shape[1]) < counts[:, None]])
+                rows = pa.RecordBatch.from_arrays(
+                    [pa.array(member), pa.array(others[np.arange(len(path)), best], mask=like < 0), pa.array(like),
+                     pa.ListArray.from_arrays(offsets, nodes)], ["a", "b", "likeness", "paths"])
+                yield rows.filter(pa.array((like >= 0) | (counts > 0)))
+
+    return meet
+
+
+_NODE_ROWS = "a bigint, b bigint, likeness double, paths array<bigint>"
+
+
+def _nodes(rows: DataFrame) -> DataFrame:
+    """Nodes with members of more than one group: ``path``, how many members, and some chosen ones."""
+    # The first is the same wherever a group of copies meets; the others differ from node to node.
+    turns = [F.xxhash64("member"), *(F.xxhash64(F.lit(i), "path", "member") for i in range(1, CHOSEN))]
+    chosen = F.array(*(F.min(F.struct(turn.alias("turn"), "member")).getField("member") for turn in turns))
+    return staged(rows.groupBy("path").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"), chosen.alias("chosen"))
+                  .where("low < high").select("path", "n", "chosen"), "nodes")
+
+
+def _large_nodes(rows: DataFrame, nodes: DataFrame, sketched: DataFrame, percent: int, most: int) -> DataFrame:
+    """What :func:`_meet_chosen` finds in all large nodes."""
+    large = nodes.where(F.col("n") > SMALL_NODE)
+    held = F.struct("member", "group", "n_shingles", "sketch")
+    of_node = (large.select("path", "n", F.explode("chosen").alias("member")).join(sketched, "member")
+               .groupBy("path", "n").agg(F.collect_list(held).alias("chosen"))
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.floor(F.col("n") / PART).cast("int")))).drop("n"))
+    # A node may hold most of the members, so they are dealt out in parts.  There is one such node at most for
+    # every 4,096 rows.
+    huge = F.broadcast(nodes.where(F.col("n") >= PART).select("path", (F.floor(F.col("n") / PART) + 1).alias("parts")))
+    part = F.pmod(F.xxhash64(F.lit(5), "member"), F.coalesce("parts", F.lit(1))).cast("int")
+    wide = (rows.select("member", "path").join(huge, "path", "left").withColumn("part", part).join(of_node, ["path", "part"]).join(sketched, "member")
+            .select("path", "member", "group", "n_shingles", "sketch", F.col("chosen.member").alias("others"), F.col("chosen.group").alias("groups"),
+                    F.col("chosen.n_shingles").alias("sizes"), F.col("chosen.sketch").alias("marks")))
+    return wide.mapInArrow(_meet_chosen(percent, most), _NODE_ROWS)
+
+
+def copies_of_chosen(members: DataFrame, percent: int) -> DataFrame:
+    """Probable links that tie large groups of near copies together, one at most for each member and tree."""
+    sketched = members.select("member", F.col("member").alias("group"), "n_shingles", "sketch")
+    rows = members.select("member", F.col("member").alias("group"), F.explode(F.slice("paths", 1, TYING_TREES)).alias("path"))
+    return _large_nodes(rows, _nodes(rows), sketched, percent, 0).where("b is not null").select("a", "b").distinct()
 
 
 def candidate_links(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members that may be ``percent`` similar by their sketches and sizes, from all trees.
+    """Pairs of members of different groups that may be ``percent`` similar by their sketches and sizes, from all trees.
 
-    ``a`` has few partners, as many as its nodes hold or have chosen; ``b`` may have any number.
+    ``a`` has few partners, as many as its nodes hold or one for each large node; ``b`` may have any number.
     """
-    sketched = members.select("member", "n_shingles", "sketch")
-    rows = members.select("member", F.explode("paths").alias("path"))
+    sketched = members.select("member", "group", "n_shingles", "sketch")
+    rows = members.select("member", "group", F.posexplode("paths").alias("tree", "path"))
     found = []
-    for level in range(LEVELS):
-        # The first is the same wherever a group of copies meets; the others differ from node to node.
-        turns = [F.xxhash64("member"), *(F.xxhash64(F.lit(i), "path", "member") for i in range(1, CHOSEN))]
-        chosen = F.array(*(F.min(F.struct(turn.alias("turn"), "member")).getField("member") for turn in turns))
-        nodes = staged(rows.groupBy("path").agg(F.count("*").alias("n"), chosen.alias("chosen")).where("n > 1"), "nodes")
-        small = (rows.join(nodes.where(F.col("n") <= SMALL_NODE).select("path"), "path").join(sketched, "member")
-                 .select("path", "member", "n_shingles", "sketch").repartition("path").sortWithinPartitions("path"))
+    while True:
+        nodes = _nodes(rows)
+        small = (rows.select("member", "path").join(nodes.where(F.col("n") <= SMALL_NODE).select("path"), "path").join(sketched, "member")
+                 .select("path", "member", "group", "n_shingles", "sketch").repartition("path").sortWithinPartitions("path"))
         compared = small.mapInArrow(_compare_small(percent), "a bigint, b bigint, likeness double")
         found.append(staged(compared.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "likeness"), "pairs"))
-        large = nodes.where(F.col("n") > SMALL_NODE)
-        if large.isEmpty():
+        first = "tree" in rows.columns
+        if first:
+            rows = rows.where(F.col("tree") < DEEP_TREES)
+        if nodes.where(F.col("n") > SMALL_NODE).isEmpty():
             break
-        of_node = large.select("path", F.explode("chosen").alias("member")).join(sketched, "member").groupBy("path").agg(
-            F.collect_list(F.struct("member", "n_shingles", "sketch")).alias("chosen"))
-        # A node may hold most of the members: what is known of it goes to several parts of them.
-        part = F.pmod(F.xxhash64(F.lit(5), "member"), F.lit(PARTS))
-        of_node = of_node.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
-        wide = (rows.join(sketched, "member").withColumn("part", part).join(of_node, ["path", "part"])
-                .select("path", "member", "n_shingles", "sketch", F.col("chosen.member").alias("others"),
-                        F.col("chosen.n_shingles").alias("sizes"), F.col("chosen.sketch").alias("marks")))
-        branched = staged(wide.mapInArrow(_branch(percent, level), "a bigint, b bigint, likeness double, path bigint"), "branches")
-        found.append(branched.where("path is null").drop("path"))
-        rows = branched.where("path is not null").select(F.col("a").alias("member"), "path").distinct()
+        branched = staged(_large_nodes(rows, nodes, sketched, percent, BRANCHES if first else LATER_BRANCHES), "branches")
+        found.append(branched.where("b is not null").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "likeness"))
+        rows = (branched.select(F.col("a").alias("member"), F.explode("paths").alias("path")).distinct()
+                .join(members.select("member", "group"), "member"))
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
@@ -263,6 +316,10 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(confirm, "a bigint, b bigint"))
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -274,10 +331,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     best = F.min(F.struct("doc_id", "n_shingles", "paths", "sketch"))
     members = staged(rows.where("n_shingles > 0 and doc_id is not null").groupBy("same").agg(best.alias("best"))
                      .select("same", F.col("best.doc_id").alias("member"), "best.n_shingles", "best.paths", "best.sketch"), "members")
+    texts = docs.select("doc_id", "text")
+    ties = staged(copies_of_chosen(members, percent), "ties")
+    tied = staged(confirmed(ties, full_sets(texts.join(_ends(ties), "doc_id"), shingle_words).dropDuplicates(["member"]), percent), "confirmed")
+    groups = staged(connected_components(tied), "groups")
+    members = staged(members.join(groups.withColumnRenamed("id", "member"), "member", "left")
+                     .withColumn("group", F.coalesce("component", "member")).drop("component"), "grouped")
     pairs = staged(candidate_links(members, percent), "pairs")
-    linked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # A merge join at every size: the texts are dealt out once, however many are linked.
-    texts = docs.select("doc_id", "text").join(linked.hint("merge"), "doc_id")
+    texts = texts.join(_ends(pairs).hint("merge"), "doc_id")
     sets = staged(full_sets(texts, shingle_words).dropDuplicates(["member"]), "sets")
     # First each member's likeliest link and the one to the member that large nodes share; then
     # whatever could still join two groups.  Links inside a group change nothing.
@@ -287,7 +349,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                                 .getField("b").alias("c"))
     first = top.select("a", F.explode(F.array("b", "c")).alias("b")).where("b is not null")
     first = first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = staged(confirmed(first, sets, percent), "confirmed")
+    links = tied.union(staged(confirmed(first, sets, percent), "confirmed"))
     groups = staged(connected_components(links), "groups")
     apart = pairs_between_groups(pairs, groups).join(first, ["a", "b"], "left_anti")
     links = links.union(staged(confirmed(apart, sets, percent), "confirmed"))

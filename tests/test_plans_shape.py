@@ -2,7 +2,8 @@
 
 import pytest
 
-from tillroll.jobs import constraints, quality, reports
+from tests import fixtures
+from tillroll.jobs import constraints, merging, quality, reports
 
 
 def plan_text(df) -> str:
@@ -29,3 +30,18 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(reports.sales_kpis(spark, sf001))
     assert "ReadSchema: struct<order_id:bigint,user_id:bigint,product_id:bigint,quantity:int>" in text
+
+
+def test_a_small_batch_does_not_shuffle_the_store(spark, tmp_path):
+    folder = fixtures.report_store(str(tmp_path), fixtures.CHANGING_BATCH)
+    plan = plan_text(merging.upsert_orders(spark, folder)).splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line)  # the stored orders come first
+    assert "order_id" in plan[scan]
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    above, level = [], depth(plan[scan])
+    for line in reversed(plan[:scan]):
+        if depth(line) < level:
+            above.append(line)
+            level = depth(line)
+    assert any("BroadcastHashJoin" in line for line in above)
+    assert not any("Exchange" in line for line in above)

@@ -194,3 +194,15 @@ def test_replays_restore_old_values_unless_that_breaks_a_constraint(spark, tmp_p
 def test_replays_equal_those_of_single_batches(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
     assert rows(loading.replay_batch_load(spark, folder)) == replays_one_by_one(folder)
+
+
+def test_reset_preview_tells_what_a_rebuild_loses(spark, tmp_path):
+    # Made-up batch: it knows the mouse at its price and Ann under another name, and brings one user, product and order.
+    batches = {"batch_products": [("prod-1", "Mouse", "Electronics", 25.0, 0, 1), ("prod-9", "Pan", "Kitchen", 9.0, 1, 1)],
+               "batch_users": [("user-1", "Anna", "u1@example.com", dt.date(2025, 11, 5), 2, 1), ("user-9", "Flo", "u9@example.com", DAY, 3, 1)],
+               "batch_orders": [("order-1", "user-1", "prod-1", T(2025, 11, 5, 10), 2, 4, 1), ("order-4", "user-1", "prod-1", NOON, 3, 5, 1),
+                                ("order-9", "user-9", "prod-9", NOON, 1, 6, 1)]}
+    folder = fixtures.report_store(str(tmp_path), batches)
+    # table_name, rows_now, rows_reloaded, lost, altered, same, added
+    assert rows(upkeep.reset_preview(spark, folder)) == [
+        ("store_orders", 6, 3, 4, 1, 1, 1), ("store_products", 3, 2, 2, 0, 1, 1), ("store_users", 4, 2, 3, 1, 0, 1)]

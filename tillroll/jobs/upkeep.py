@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.changes import change_set, listed
+from tillroll.operators.changes import change_set, listed, preview_counts, rebuild_differences
 from tillroll.operators.cleaning import split_star
 from tillroll.operators.restatement import revenue_restatement as restate
 from tillroll.plans import erasure, pipeline
@@ -19,7 +19,7 @@ from tillroll.plans.load import LoadOutcome, load_batches
 from tillroll.session import new_work_folder, written
 from tillroll.sources.schemas import STORE_KEYS
 from tillroll.sources.store import VersionedStore, store_marks
-from tillroll.sources.tables import Feeds, Star, read_feeds, read_star, read_table
+from tillroll.sources.tables import Feeds, Star, empty_star, read_feeds, read_star, read_table
 
 
 def _loaded(spark: SparkSession, folder: str) -> tuple[Star, Feeds, LoadOutcome]:
@@ -67,3 +67,10 @@ def reload_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """The full run with reset: quality report, fresh load of every passing batch, and all four named reports."""
     store = VersionedStore(spark, new_work_folder(spark, "reload"))
     return pipeline.reload_and_report(spark, store, read_feeds(spark, folder))
+
+
+def reset_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """What rebuilding the store from the batches at hand would lose, add or alter; the store stays as it is."""
+    rebuilt = load_batches(spark, empty_star(spark), read_feeds(spark, folder), marks=dict.fromkeys(STORE_KEYS, 0)).star
+    compared = rebuild_differences(read_star(spark, folder), rebuilt)
+    return preview_counts({name: written(rows, f"preview-{name}") for name, rows in compared.items()})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import SCHEMAS, STORE_KEYS, STORE_TABLES
@@ -55,3 +55,34 @@ def listed(changes: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (
         rows.select(F.lit(name).alias("table_name"), F.col(STORE_KEYS[name][0]).alias("row_key"), "change", "changed_columns")
         for name, rows in changes.items()))
+
+
+def rebuild_differences(now: Star, rebuilt: Star) -> dict[str, DataFrame]:
+    """Per stored table, every row of either store with its ``fate``: 'lost', 'altered', 'same' or 'added'.
+
+    Rows match on their source id, since a rebuilt store has surrogate keys of
+    its own; these are not compared.  Null equals null.  A lost or altered row
+    comes with the values that it has now.
+    """
+    surrogates = {surrogate for surrogate, _ in STORE_KEYS.values()}
+    out = {}
+    for name in STORE_TABLES:
+        key = STORE_KEYS[name][1]
+        columns = SCHEMAS[name].fieldNames()
+        old, new = (star.table(name).select(F.col(key).alias("_key"), F.struct(*columns).alias(side))
+                    for star, side in ((now, "_old"), (rebuilt, "_new")))
+        same = reduce(Column.__and__, (F.col("_old")[c].eqNullSafe(F.col("_new")[c]) for c in columns if c not in surrogates))
+        fate = (F.when(F.col("_new").isNull(), "lost").when(F.col("_old").isNull(), "added").when(same, "same").otherwise("altered"))
+        out[name] = old.join(new, "_key", "full_outer").select(F.coalesce("_old", "_new").alias("row"), fate.alias("fate")).select("row.*", "fate")
+    return out
+
+
+def preview_counts(differences: dict[str, DataFrame]) -> DataFrame:
+    """One row per table: table_name, rows_now, rows_reloaded, lost, altered, same, added."""
+    def count(*fates: str) -> Column:
+        return F.count_if(F.col("fate").isin(*fates)).cast("bigint")
+
+    return reduce(DataFrame.unionByName, (
+        rows.agg(F.lit(name).alias("table_name"), count("lost", "altered", "same").alias("rows_now"),
+                 count("added", "altered", "same").alias("rows_reloaded"), *(count(f).alias(f) for f in ("lost", "altered", "same", "added")))
+        for name, rows in differences.items()))

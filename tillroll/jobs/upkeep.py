@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.changes import change_set, listed, preview_counts, rebuild_differences
 from tillroll.operators.cleaning import split_star
+from tillroll.operators.deletes import erase_users, retire_products
 from tillroll.operators.restatement import revenue_restatement as restate
-from tillroll.plans import erasure, pipeline
+from tillroll.plans import erasure, monthly, pipeline
 from tillroll.plans.load import LoadOutcome, load_batches
 from tillroll.session import new_work_folder, written
+from tillroll.sources.monthly_store import MonthlyStore
 from tillroll.sources.schemas import STORE_KEYS
 from tillroll.sources.store import VersionedStore, store_marks
 from tillroll.sources.tables import Feeds, Star, empty_star, read_feeds, read_star, read_table
@@ -74,3 +76,14 @@ def reset_preview(spark: SparkSession, folder: str) -> DataFrame:
     rebuilt = load_batches(spark, empty_star(spark), read_feeds(spark, folder), marks=dict.fromkeys(STORE_KEYS, 0)).star
     compared = rebuild_differences(read_star(spark, folder), rebuilt)
     return preview_counts({name: written(rows, f"preview-{name}") for name, rows in compared.items()})
+
+
+def monthwise_store_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all batches, then erase users and retire products; list the order months and tables that each store version wrote."""
+    star = read_star(spark, folder)
+    store = MonthlyStore(spark, new_work_folder(spark, "monthly"))
+    store.begin(star, store_marks(star))
+    monthly.load_by_month(spark, store, read_feeds(spark, folder))
+    monthly.delete_by_month(store, erase_users, read_table(spark, folder, "user_erasures"))
+    monthly.delete_by_month(store, retire_products, read_table(spark, folder, "product_retirements"))
+    return monthly.written_parts(spark, store)

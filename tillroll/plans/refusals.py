@@ -24,14 +24,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.history import BEFORE_ALL
 from tillroll.operators.merge import (ORDER_VALUES, PRODUCT_VALUES, USER_VALUES,
                                       applied_records)
 from tillroll.sources.tables import Feeds, Star
 
-BEFORE_ALL = -(2 ** 62)  # version number of rows stored before any batch
 
-
-def _per_batch_newest(records: DataFrame, key: str, values: list[str]) -> DataFrame:
+def per_batch_newest(records: DataFrame, key: str, values: list[str]) -> DataFrame:
     """Newest record per (batch_id, key): the row a batch would write for that key."""
     return (records.where(F.col(key).isNotNull())
             .groupBy("batch_id", key)
@@ -59,11 +58,11 @@ class Prepared:
 
 def prepare(star: Star, feeds: Feeds, candidates: Column) -> Prepared:
     recs = applied_records(feeds, candidates)
-    p = _per_batch_newest(recs.products, "source_product_id", PRODUCT_VALUES).withColumn(
+    p = per_batch_newest(recs.products, "source_product_id", PRODUCT_VALUES).withColumn(
         "_bad", F.col("product_name").isNull() | F.col("category").isNull()
         | F.col("price").isNull() | (F.col("price") < 0)
         | (F.length("product_name") > 255) | (F.length("category") > 100))
-    u = _per_batch_newest(recs.users, "source_user_id", USER_VALUES).withColumn(
+    u = per_batch_newest(recs.users, "source_user_id", USER_VALUES).withColumn(
         "_bad", F.col("name").isNull() | F.col("email").isNull()
         | F.col("registration_date").isNull()
         | (F.length("name") > 255) | (F.length("email") > 255))

@@ -22,7 +22,9 @@ MARKER = "_COMPLETE"
 _VERSION = re.compile(r"^v(\d{6,})$")
 
 
-class _FS:
+class Files:
+    """File operations of the session's Hadoop file system that holds ``path``."""
+
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
@@ -46,7 +48,7 @@ class _FS:
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    return _FS(spark, path).exists(path)
+    return Files(spark, path).exists(path)
 
 
 class VersionedStore:
@@ -55,7 +57,7 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _FS(spark, self.root)
+        self._fs = Files(spark, self.root)
 
     def versions(self, complete_only: bool = True) -> list[int]:
         out = []

@@ -27,7 +27,7 @@ from tillroll.operators.quality import quality_report
 from tillroll.operators.reports import sales_kpis
 from tillroll.plans.load import GATED_SCHEMA, load_batches
 from tillroll.sources.schemas import BATCH_ORDERS, BATCH_PRODUCTS, BATCH_USERS
-from tillroll.sources.store import VersionedStore, _FS, store_marks
+from tillroll.sources.store import Files, VersionedStore, store_marks
 from tillroll.sources.tables import Feeds, Star
 
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}  # the default keeps milliseconds only
@@ -37,7 +37,7 @@ _KINDS = {"products": BATCH_PRODUCTS, "users": BATCH_USERS, "orders": BATCH_ORDE
 def feed_path(spark: SparkSession, folder: str, name: str) -> str:
     """Streaming source path of a feed: its directory, or a one-file glob for a single file."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    fs = _FS(spark, path)
+    fs = Files(spark, path)
     if fs.exists(path) and fs.fs.getFileStatus(fs.path(path)).isDirectory():
         return path
     return path[:-1] + "[t]"
@@ -70,7 +70,7 @@ class StreamLoader:
         self.store = VersionedStore(self.spark, f"{self.root}/store")
         self.staging = f"{self.root}/staging"
         self.refusals = f"{self.root}/refused"
-        self._fs = _FS(self.spark, self.root)
+        self._fs = Files(self.spark, self.root)
 
     # -- staging ---------------------------------------------------------
     def stage(self, epoch: DataFrame, epoch_id: int) -> None:

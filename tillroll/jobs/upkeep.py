@@ -11,12 +11,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.booking import booked_in, prices_over_time, revenue_as_booked
 from tillroll.operators.changes import change_set, listed, preview_counts, rebuild_differences
 from tillroll.operators.cleaning import split_star
 from tillroll.operators.deletes import erase_users, retire_products
+from tillroll.operators.duplicates import merge_users
 from tillroll.operators.restatement import revenue_restatement as restate
 from tillroll.plans import erasure, monthly, pipeline
-from tillroll.plans.load import LoadOutcome, load_batches
+from tillroll.plans.load import LoadOutcome, load_batches, states_of
 from tillroll.session import new_work_folder, written
 from tillroll.sources.monthly_store import MonthlyStore
 from tillroll.sources.schemas import STORE_KEYS
@@ -87,3 +89,40 @@ def monthwise_store_versions(spark: SparkSession, folder: str) -> DataFrame:
     monthly.delete_by_month(store, erase_users, read_table(spark, folder, "user_erasures"))
     monthly.delete_by_month(store, retire_products, read_table(spark, folder, "product_retirements"))
     return monthly.written_parts(spark, store)
+
+
+def booked_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all batches; report each month's revenue at the prices orders were booked at, and at current prices.
+
+    The price history is written with the new store version.
+    """
+    star, feeds, after = _loaded(spark, folder)
+    store = VersionedStore(spark, new_work_folder(spark, "booked"))
+    if after.applied:
+        prices = prices_over_time(star.products, states_of("store_products", star, feeds, after))
+        booked = booked_in(states_of("store_orders", star, feeds, after))
+    else:
+        prices, booked = prices_over_time(star.products), None
+    store.write(after.star, after.marks, {"price_history": prices})
+    return revenue_as_booked(store.read(), store.side_output("price_history"), booked)
+
+
+def merge_duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge stored users who share an email and move their orders to the one who stays; list the removed ones.
+
+    The new store version also says which source id now stands for each removed one.
+    """
+    star = read_star(spark, folder)
+    removed, merged = merge_users(star)
+    store = VersionedStore(spark, new_work_folder(spark, "merged-users"))
+    store.write(merged, store_marks(star), {"merged_users": removed})
+    return store.side_output("merged_users").select("user_id", "kept_user_id", "orders_moved")
+
+
+MERGE_DUPLICATE_USERS_SQL = """
+WITH shared AS (
+  SELECT user_id, min(user_id) OVER (PARTITION BY email) AS kept_user_id
+  FROM store_users WHERE email IS NOT NULL AND trim(email, ' ') <> '')
+SELECT s.user_id, s.kept_user_id, (SELECT count(*) FROM store_orders o WHERE o.user_id = s.user_id) AS orders_moved
+FROM shared s WHERE s.user_id <> s.kept_user_id
+"""

@@ -13,9 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.merge import MergeResult, batch_counts, merge_batches
+from tillroll.operators.history import row_states
+from tillroll.operators.merge import ORDER_VALUES, PRODUCT_VALUES, USER_VALUES, MergeResult, applied_records, batch_counts, merge_batches
 from tillroll.operators.quality import EMPTY_BATCH_FAILS, batch_ids, batch_verdicts
-from tillroll.plans.refusals import settle
+from tillroll.plans.refusals import per_batch_newest, settle
+from tillroll.sources.schemas import STORE_KEYS
 from tillroll.sources.store import VersionedStore, store_marks
 from tillroll.sources.tables import Feeds, Star
 
@@ -23,6 +25,7 @@ GATED_SCHEMA = ("batch_id bigint, passed_gate boolean, applied boolean, failed_c
                 "new_users bigint, new_products bigint, new_orders bigint, rejected_orders bigint")
 DIRECT_COLUMNS = ["batch_id", "applied", "new_users", "new_products", "new_orders",
                   "rejected_orders"]
+VALUES = {"store_products": PRODUCT_VALUES, "store_users": USER_VALUES, "store_orders": ORDER_VALUES}
 COUNTS = ("new_users", "new_products", "new_orders", "rejected_orders")
 
 
@@ -72,6 +75,18 @@ def load_batches(spark: SparkSession, star: Star, feeds: Feeds, gated: bool = Tr
     return LoadOutcome(table, result.star, marks, applied, result)
 
 
+def states_of(name: str, star: Star, feeds: Feeds, loaded: LoadOutcome) -> DataFrame:
+    """The states that rows of one stored table passed through while the batches of a load were applied to ``star``."""
+    surrogate, key = STORE_KEYS[name]
+    if name == "store_orders":
+        sent, new_keys = loaded.merge.resolved.where("resolved"), loaded.merge.new_orders
+    else:
+        records = applied_records(feeds, F.col("batch_id").isin(loaded.applied))
+        sent, new_keys = ((records.products, loaded.merge.new_products) if name == "store_products"
+                          else (records.users, loaded.merge.new_users))
+    return row_states(star.table(name), per_batch_newest(sent, key, VALUES[name]), new_keys, surrogate, key, VALUES[name])
+
+
 def as_direct(batches: DataFrame) -> DataFrame:
     return batches.select(*DIRECT_COLUMNS)
 

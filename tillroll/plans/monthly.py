@@ -8,30 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.history import BEFORE_ALL, row_states, whole_history
-from tillroll.operators.merge import ORDER_VALUES, PRODUCT_VALUES, USER_VALUES, applied_records
-from tillroll.plans.load import LoadOutcome, load_batches
-from tillroll.plans.refusals import per_batch_newest
+from tillroll.operators.history import BEFORE_ALL, whole_history
+from tillroll.plans.load import LoadOutcome, load_batches, states_of
 from tillroll.session import written
 from tillroll.sources.monthly_store import MonthlyStore, NewVersion, part_of
 from tillroll.sources.schemas import STORE_KEYS, STORE_TABLES
 from tillroll.sources.tables import Feeds, Star
 
-VALUES = {"store_products": PRODUCT_VALUES, "store_users": USER_VALUES, "store_orders": ORDER_VALUES}
-
-
-def states_of(name: str, star: Star, feeds: Feeds, loaded: LoadOutcome) -> DataFrame:
-    """The states that rows of one stored table passed through while the batches of a load were applied to ``star``."""
-    surrogate, key = STORE_KEYS[name]
-    if name == "store_orders":
-        sent, new_keys = loaded.merge.resolved.where("resolved"), loaded.merge.new_orders
-    else:
-        records = applied_records(feeds, F.col("batch_id").isin(loaded.applied))
-        sent, new_keys = ((records.products, loaded.merge.new_products) if name == "store_products"
-                          else (records.users, loaded.merge.new_users))
-    return row_states(star.table(name), per_batch_newest(sent, key, VALUES[name]), new_keys, surrogate, key, VALUES[name])
-
-
 def load_by_month(spark: SparkSession, store: MonthlyStore, feeds: Feeds) -> LoadOutcome:
     """Apply every batch that breaks no constraint; each that alters a row makes one version.
 

@@ -37,8 +37,9 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def principal_directions(members: DataFrame, length: int, sample: int = 5000) -> np.ndarray:
     """Leading principal directions of at most ``sample`` vectors; any orthogonal directions give right results."""
     rows = members.where(F.size("embedding") == length).orderBy(F.xxhash64("member"), "member").limit(sample).select("embedding").collect()
-    _, _, directions = np.linalg.svd(unit(np.array([r[0] for r in rows])), full_matrices=True)
-    return directions[:DIMENSIONS].T
+    units = unit(np.array([r[0] for r in rows]))
+    _, directions = np.linalg.eigh(units.T @ units)  # from the least to the greatest spread
+    return directions[:, ::-1][:, :DIMENSIONS]
 
 
 def _halves(part: slice) -> list[slice]:
@@ -86,11 +87,17 @@ def _blocks(members: DataFrame, reach: float) -> DataFrame:
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = [unit(np.array([v], float)) for v in batch.column(3).to_pylist()]
-            leading = [(u @ directions[u.shape[1]])[0] for u in units]
+            vectors = batch.column(3).to_pylist()
+            sizes = np.array([len(v) for v in vectors], np.int64)
+            units, leading = [np.empty(0)] * len(vectors), [np.empty(0)] * len(vectors)
+            for length in np.unique(sizes).tolist():
+                at = np.flatnonzero(sizes == length)
+                scaled = unit(np.array([vectors[i] for i in at], float))
+                for i, u, x in zip(at, scaled, scaled @ directions[length], strict=True):
+                    units[i], leading[i] = u, x
             cells = [np.floor(x / reach).astype(np.int64).tolist() for x in leading]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array([u.shape[1] for u in units], pa.int64()), pa.array(cells, pa.list_(pa.int64())),
+                [*batch.columns[:3], pa.array(sizes), pa.array(cells, pa.list_(pa.int64())),
                  pa.array([x.tobytes() for x in leading], pa.binary()), pa.array([u.tobytes() for u in units], pa.binary())],
                 ["member", "copies", "label", "length", "cell", "leading", "unit"])
 

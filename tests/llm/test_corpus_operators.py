@@ -165,6 +165,32 @@ def test_trie_counts_and_probabilities(spark, odd_docs, tmp_path):
     assert {r.train_tokens for r in rows} == {total}
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
+    # The same three levels, counted plainly; shares are quantised, which costs under 0.0002 a token.
+    grams = [Counter(), Counter(), Counter()]
+    for text in tokens:
+        padded = [None, *text]
+        for i in range(1, len(padded)):
+            grams[0][padded[i - 1]] += 1
+            grams[1][padded[i - 1], padded[i]] += 1
+            if i > 1:
+                grams[2][tuple(padded[i - 2:i + 1])] += 1
+    after = [Counter(g[:-1] if len(g) > 2 else g[0] for g in level) for level in grams[1:]]
+
+    def smoothed(context, word):
+        if not context:
+            return (counts[word] + 0.5) / (total + 0.5 * (distinct + 1))
+        lower, level = smoothed(context[1:], word), len(context)
+        name = context[0] if level == 1 else context
+        seen = grams[level - 1][name]
+        if not seen:
+            return lower
+        return max(grams[level][*context, word] - 0.75, 0) / seen + 0.75 * after[level - 1][name] / seen * lower
+
+    want = sorted((len(text), sum(np.log10(smoothed(tuple([None, *text][max(0, i - 1):i + 1]), text[i])) for i in range(len(text))))
+                  for text in tokens)
+    for row, (size, score) in zip(sorted(rows, key=lambda r: (r.n_tokens, r.score)), want, strict=True):
+        assert row.n_tokens == size and abs(row.score - score) <= 2e-4 * size
+
 
 @settings(max_examples=100, deadline=None)
 @given(st.sets(st.integers(0, 2**63), min_size=1, max_size=200), st.lists(st.integers(0, 2**63), max_size=50))

@@ -1,10 +1,14 @@
 """Score texts with an n-gram trie in Elias-Fano form, learnt from the whole corpus.
 
-The trie has two levels: words, and the words that follow each word.  A level's
-entries are one rising sequence of numbers.  Their upper bits are written in
-unary, which gives a monotone pointer to the entries of each context, and their
-lower bits in as few bytes as needed.  A lookup follows the pointer and searches
-the successors there.
+The trie has three levels: words, the words that follow each word, and the words
+that follow each pair.  A level holds the successors of its first context, then
+those of the second, and so on.  A monotone pointer, written in unary, tells
+where each context's successors begin; a lookup follows it and searches that
+range alone.  Successors take as few bytes as their numbers need.
+
+Probabilities are smoothed by absolute discounting: every count gives up a part,
+and what a context's successors give up goes to the level below.  Both are
+stored as quantised logarithms.
 
 The model grows with the corpus, so it is neither collected nor broadcast.
 Spark counts n-grams in shards, each task writes a shard's arrays to a folder
@@ -33,31 +37,24 @@ HELD_KEYS = 4_000_000
 SHARD_BYTES = 12 << 20
 END = np.uint64(1)  # stands for the end of a text; no word hashes to it in practice
 STEPS = 4096  # quantisation steps for each power of ten
+DISCOUNT = 0.75
 
 
-class EliasFano:
-    """A rising sequence of numbers in compact memory-mapped arrays."""
-
-    PARTS = ("upper", "zeros", "lower", "range")
+class Successors:
+    """Rising numbers of each bucket, bucket after bucket, in compact memory-mapped arrays."""
 
     def __init__(self, folder: str):
-        self.upper, self.zeros, self.lower, bounds = (np.load(f"{folder}/{name}.npy", mmap_mode="r") for name in self.PARTS)
-        self.base, self.last = bounds
-        self.shift = np.uint64(8 * self.lower.shape[1])
+        self.upper, self.zeros, self.lower = (np.load(f"{folder}/{name}.npy", mmap_mode="r") for name in ("upper", "zeros", "lower"))
 
     @staticmethod
-    def arrays(keys: np.ndarray) -> dict[str, np.ndarray]:
-        """The arrays for sorted, distinct unsigned 64-bit ``keys``, of which there is one at least."""
-        rest = keys - keys[0]
-        width = -(-max(0, (int(rest[-1]) // len(keys)).bit_length()) // 8)
-        high = (rest >> np.uint64(8 * width)).astype(np.int64) if width < 8 else np.zeros(len(keys), np.int64)
-        places = high + np.arange(len(keys))
+    def coded(bucket: np.ndarray, number: np.ndarray, width: int) -> dict[str, np.ndarray]:
+        """The arrays for numbers of ``width`` bytes, sorted by bucket and number."""
+        places = bucket.astype(np.int64) + np.arange(len(bucket))
         bits = np.zeros((int(places[-1]) // 64 + 2) * 64, np.uint8)
         bits[places] = 1
         upper = np.packbits(bits, bitorder="little").view(np.uint64)
         zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(upper).astype(np.int64))[:-1]])
-        lower = np.ascontiguousarray(rest.view(np.uint8).reshape(-1, 8)[:, :width])
-        return {"upper": upper, "zeros": zeros, "lower": lower, "range": keys[[0, -1]]}
+        return {"upper": upper, "zeros": zeros, "lower": np.ascontiguousarray(number.view(np.uint8).reshape(-1, 8)[:, :width])}
 
     def _pointer(self, bucket: np.ndarray) -> np.ndarray:
         """Number of entries up to and including a bucket: where its closing zero stands in the unary part."""
@@ -71,13 +68,9 @@ class EliasFano:
             at += np.where(beyond, width, 0).astype(np.uint64)
         return word * 64 + at.astype(np.int64) - bucket
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Position of each key, or -1.  Sorted keys read the arrays in order."""
-        out = np.full(len(keys), -1)
-        inside = np.flatnonzero((keys >= self.base) & (keys <= self.last))
-        rest = keys[inside] - self.base
-        bucket = (rest >> self.shift).astype(np.int64) if self.shift < 64 else np.zeros(len(rest), np.int64)
-        wanted = rest & np.uint64((1 << int(self.shift)) - 1)
+    def search(self, bucket: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Position of each wanted number among those of its bucket, or -1."""
+        bucket = np.minimum(bucket, self.zeros[-1])  # beyond the last one, which no entry reaches
         stop = self._pointer(bucket)
         start = np.where(bucket > 0, self._pointer(np.maximum(bucket - 1, 0)), 0)
         end, open_ = stop.copy(), np.flatnonzero(start < stop)
@@ -87,9 +80,10 @@ class EliasFano:
             start[open_[below]] = middle[below] + 1
             end[open_[~below]] = middle[~below]
             open_ = open_[start[open_] < end[open_]]
+        out = np.full(len(bucket), -1)
         met = np.flatnonzero(start < stop)
         met = met[self._low(start[met]) == wanted[met]]
-        out[inside[met]] = start[met]
+        out[met] = start[met]
         return out
 
     def _low(self, at: np.ndarray) -> np.ndarray:
@@ -100,6 +94,32 @@ class EliasFano:
         return value
 
 
+class EliasFano(Successors):
+    """A rising sequence of numbers: the upper bits of each name its bucket."""
+
+    def __init__(self, folder: str):
+        super().__init__(folder)
+        self.base, self.last = np.load(f"{folder}/range.npy")
+        self.shift = np.uint64(8 * self.lower.shape[1])
+
+    @staticmethod
+    def arrays(keys: np.ndarray) -> dict[str, np.ndarray]:
+        """The arrays for sorted, distinct unsigned 64-bit ``keys``, of which there is one at least."""
+        rest = keys - keys[0]
+        width = -(-max(0, (int(rest[-1]) // len(keys)).bit_length()) // 8)
+        high = rest >> np.uint64(8 * width) if width < 8 else np.zeros(len(keys), np.int64)
+        return Successors.coded(high, rest, width) | {"range": keys[[0, -1]]}
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Position of each key, or -1.  Sorted keys read the arrays in order."""
+        out = np.full(len(keys), -1)
+        inside = np.flatnonzero((keys >= self.base) & (keys <= self.last))
+        rest = keys[inside] - self.base
+        bucket = (rest >> self.shift).astype(np.int64) if self.shift < 64 else np.zeros(len(rest), np.int64)
+        out[inside] = self.search(bucket, rest & np.uint64((1 << int(self.shift)) - 1))
+        return out
+
+
 def _write(folder: str, arrays: dict[str, np.ndarray]) -> None:
     """Write each array under a name of its own first, so that a repeated task leaves whole files."""
     os.makedirs(folder, exist_ok=True)
@@ -118,41 +138,59 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _count(texts: DataFrame, keys_of: Callable, shard_of: Callable) -> DataFrame:
-    """Counts of the keys of all texts as packed rows of each shard: ``shard, keys, counts``."""
+def _count(texts: DataFrame, entries_of: Callable) -> DataFrame:
+    """Counts of the n-grams of all texts as packed rows of each shard: ``shard, keys, nexts, counts``.
+
+    ``entries_of`` turns token hashes into each n-gram's shard, key and next word.
+    """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            shards = shard_of(keys)
-            order = np.argsort(shards, kind="stable")
-            names, starts = np.unique(shards[order], return_index=True)
-            rows = [(int(s), _pack(np.diff(keys[part], prepend=np.uint64(0))), _pack(counts[part]))
-                    for s, part in zip(names, np.split(order, starts[1:]), strict=True)]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True)],
-                ["shard", "keys", "counts"])
+            shards, keys, nexts, counts = _summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
+            edges = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
+            rows = [(int(shards[a]), _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(nexts[a:b]), _pack(counts[a:b]))
+                    for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                              ["shard", "keys", "nexts", "counts"])
 
         held, size = [], 0
         for batch in batches:
             for _, _, words in text_words(batch.column(0), SLICE):
-                held.append(keys_of(_tokens(words)[0]))
-                size += len(held[-1])
+                held.append(entries_of(_tokens(words)[0]))
+                size += len(held[-1][0])
                 if size >= HELD_KEYS:
                     yield packed()
                     held, size = [], 0
         if size:
             yield packed()
 
-    return texts.select("text").mapInArrow(count, "shard bigint, keys binary, counts binary")
+    return texts.select("text").mapInArrow(count, "shard bigint, keys binary, nexts binary, counts binary")
+
 
+def _summed(shards: np.ndarray, keys: np.ndarray, nexts: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Distinct entries in order of shard, key and next word, with the sum of their counts."""
+    order = np.lexsort((nexts, keys, shards))
+    columns = [x[order] for x in (shards, keys, nexts)]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([x[1:] != x[:-1] for x in columns], axis=0)
+    starts = np.flatnonzero(new)
+    sums = np.diff(starts, append=len(order)) if counts is None else np.add.reduceat(counts[order], starts)
+    return *(x[starts] for x in columns), sums
 
-def _merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+
+def _merged(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """Distinct keys and next words of a shard's rows, and their counts."""
     keys = np.concatenate([np.cumsum(_unpack(x.as_py()), dtype=np.uint64) for x in rows.column("keys")])
-    counts = np.concatenate([_unpack(x.as_py()) for x in rows.column("counts")]).astype(np.int64)
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[starts], np.add.reduceat(counts, starts)
+    nexts, counts = (np.concatenate([_unpack(x.as_py()) for x in rows.column(name)]) for name in ("nexts", "counts"))
+    return _summed(np.zeros(len(keys), np.uint8), keys, nexts, counts.astype(np.int64))[1:]
+
+
+def _quantised(share: np.ndarray) -> np.ndarray:
+    return np.minimum(np.round(np.log10(share) * -STEPS), 65535).astype(np.uint16)
+
+
+def _share(steps: np.ndarray) -> np.ndarray:
+    return 10.0 ** (steps / -STEPS)
 
 
 def _tokens(words) -> tuple[np.ndarray, np.ndarray]:
@@ -165,6 +203,17 @@ def _tokens(words) -> tuple[np.ndarray, np.ndarray]:
     return hashes, firsts[:-1]
 
 
+class _Shard:
+    """Word pairs of some first words, and the words that follow those pairs."""
+
+    def __init__(self, folder: str):
+        self.contexts, self.pairs = EliasFano(f"{folder}/contexts"), Successors(f"{folder}/pairs")
+        self.triples = Successors(f"{folder}/triples") if os.path.isdir(f"{folder}/triples") else None
+        self.word_left = np.load(f"{folder}/contexts/left.npy", mmap_mode="r")
+        self.pair_share, self.pair_left = (np.load(f"{folder}/pairs/{name}.npy", mmap_mode="r") for name in ("share", "left"))
+        self.triple_share = np.load(f"{folder}/triples/share.npy", mmap_mode="r") if self.triples else None
+
+
 class NgramTrie:
     """The trie in a folder, opened by each process that scores with it."""
 
@@ -175,13 +224,19 @@ class NgramTrie:
         self.shard_bits, self.offsets = facts["shard_bits"], np.array(facts["offsets"])
         self.shards = 1 << self.shard_bits
         self.total, self.distinct = facts["total"], int(self.offsets[-1])
-        self.backoff = np.array(facts.get("backoff", []))
-        self._open: dict[str, tuple[EliasFano, np.ndarray]] = {}
+        self.spread_words, self.spread_left = np.array(facts["spread_words"], np.int64), np.array(facts["spread_left"])
+        self._open: dict[str, tuple[EliasFano, np.ndarray] | _Shard | None] = {}
+
+    def _word_shard(self, shard: int) -> tuple[EliasFano, np.ndarray] | None:
+        name = f"{self.folder}/words/{shard}"
+        if name not in self._open:
+            self._open[name] = (EliasFano(name), np.load(f"{name}/counts.npy", mmap_mode="r")) if os.path.isdir(name) else None
+        return self._open[name]
 
-    def _shard(self, level: str, shard: int, values: str) -> tuple[EliasFano, np.ndarray] | None:
-        name = f"{self.folder}/{level}/{shard}"
+    def _gram_shard(self, shard: int) -> _Shard | None:
+        name = f"{self.folder}/grams/{shard}"
         if name not in self._open:
-            self._open[name] = (EliasFano(name), np.load(f"{name}/{values}.npy", mmap_mode="r")) if os.path.isdir(name) else None
+            self._open[name] = _Shard(name) if os.path.isdir(name) else None
         return self._open[name]
 
     def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,40 +245,66 @@ class NgramTrie:
         ids, counts = np.full(len(distinct), -1), np.zeros(len(distinct), np.int64)
         edges = np.searchsorted(_word_shard(distinct, self.shard_bits), np.arange(self.shards + 1))
         for shard in np.flatnonzero(np.diff(edges)):
-            if level := self._shard("words", shard, "counts"):
+            if level := self._word_shard(shard):
                 part = slice(edges[shard], edges[shard + 1])
                 at = level[0].find(distinct[part])
                 ids[part] = np.where(at >= 0, at + self.offsets[shard], -1)
                 counts[part] = np.where(at >= 0, level[1][at], 0)
         return ids[which], counts[which]
 
-    def pair_shard(self, before: np.ndarray, after: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """Shard of a pair of words: one for each word, more in proportion for a very frequent first word."""
-        spread = 1 + count * self.shards // max(self.total, 1)
-        return (before + after % spread) % self.shards
-
-    def pairs(self, before: np.ndarray, after: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """Share of ``before`` that ``after`` follows, 0 where it never did."""
-        share = np.zeros(len(before))
-        known = np.flatnonzero((before >= 0) & (after >= 0))
-        keys = (before[known] * self.distinct + after[known]).astype(np.uint64)
-        shards = self.pair_shard(before[known], after[known], count[known])
-        order = np.lexsort((keys, shards))
+    def counts_of(self, ids: np.ndarray) -> np.ndarray:
+        """Counts of words given by number."""
+        counts, owner = np.zeros(len(ids), np.int64), np.searchsorted(self.offsets, ids, side="right") - 1
+        for shard in np.unique(owner):
+            mine = owner == shard
+            counts[mine] = self._word_shard(shard)[1][ids[mine] - self.offsets[shard]]
+        return counts
+
+    def parts(self, count: np.ndarray) -> np.ndarray:
+        """Number of shards that hold a word's successors: one, or more in proportion for a very frequent word."""
+        return 1 + count * self.shards // max(self.total, 1)
+
+    def gram_shard(self, before: np.ndarray, word: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Shard of a pair of words, the first of which occurs ``count`` times."""
+        return (before + word % self.parts(count)) % self.shards
+
+    def follow(self, before: np.ndarray, seen: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per token: discounted shares after one and after two words, and what those contexts leave to shorter ones."""
+        pair, triple = np.zeros(len(ids)), np.zeros(len(ids))
+        word_left, pair_left = np.ones(len(ids)), np.ones(len(ids))
+        known = np.flatnonzero(before >= 0)
+        shards = self.gram_shard(before[known], ids[known], seen[known])
+        order = np.lexsort((ids[known], before[known], shards))
         edges = np.searchsorted(shards[order], np.arange(self.shards + 1))
         for shard in np.flatnonzero(np.diff(edges)):
-            if level := self._shard("pairs", shard, "shares"):
-                part = order[edges[shard]:edges[shard + 1]]
-                at = level[0].find(keys[part])
-                share[known[part[at >= 0]]] = 10.0 ** (level[1][at[at >= 0]] / -STEPS)
-        return share
+            if (level := self._gram_shard(shard)) is None:
+                continue
+            at = known[order[edges[shard]:edges[shard + 1]]]
+            firsts = np.diff(before[at], prepend=-1) != 0
+            context = level.contexts.find(before[at[firsts]].astype(np.uint64))[np.cumsum(firsts) - 1]
+            at, context = at[context >= 0], context[context >= 0]
+            word_left[at] = _share(level.word_left[context])
+            at, context = at[ids[at] >= 0], context[ids[at] >= 0]
+            place = level.pairs.search(context, ids[at].astype(np.uint64))
+            at, place = at[place >= 0], place[place >= 0]
+            pair[at] = _share(level.pair_share[place])
+            after, place = at[~ends[at]] + 1, place[~ends[at]]
+            pair_left[after] = _share(level.pair_left[place])
+            after, place = after[ids[after] >= 0], place[ids[after] >= 0]
+            if level.triples and len(after):
+                found = level.triples.search(place, ids[after].astype(np.uint64))
+                triple[after[found >= 0]] = _share(level.triple_share[found[found >= 0]])
+        if len(self.spread_words):
+            place = np.minimum(np.searchsorted(self.spread_words, before), len(self.spread_words) - 1)
+            word_left = np.where(self.spread_words[place] == before, self.spread_left[place], word_left)
+        return pair, word_left, triple, pair_left
 
     def score(self, hashes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, log10 probability by words alone, and by the whole trie."""
         ids, counts = self.words(hashes)
         alone = (counts + 0.5) / (self.total + 0.5 * (self.distinct + 1))
-        before, seen = _previous(ids, firsts), _previous(counts, firsts)
-        backoff = np.where(seen > 0, self.backoff[_size(seen)], 1.0)
-        likely = (1 - backoff) * self.pairs(before, ids, seen) + backoff * alone
+        pair, word_left, triple, pair_left = self.follow(_previous(ids, firsts), _previous(counts, firsts), ids, hashes == END)
+        likely = triple + pair_left * (pair + word_left * alone)
         sizes = np.diff(np.append(firsts, len(hashes)))
         return (sizes, np.add.reduceat((counts > 0).astype(np.int64), firsts),
                 np.add.reduceat(np.log10(alone), firsts), np.add.reduceat(np.log10(likely), firsts))
@@ -236,10 +317,6 @@ def _previous(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return before
 
 
-def _size(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64), 39)
-
-
 def _word_shard(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
@@ -254,63 +331,65 @@ def mounted(folder: str) -> str:
 
 
 def build(texts: DataFrame, folder: str) -> None:
-    """Learn the trie from all rows of ``texts``; null texts count as empty.
-
-    The weight that a word leaves to its successors' own frequency is the share
-    of successors seen once, among words of like frequency.
-    """
+    """Learn the trie from all rows of ``texts``; null texts count as empty."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = (size // SHARD_BYTES).bit_length()
 
     def word_level(rows: pa.Table) -> pa.Table:
         shard = rows.column("shard")[0].as_py()
-        keys, counts = _merged(rows)
+        keys, _, counts = _merged(rows)
         _write(f"{folder}/words/{shard}", EliasFano.arrays(keys) | {"counts": counts})
         return pa.table({"shard": [shard], "entries": [len(keys)], "total": [int(counts.sum())]})
 
-    counted = _count(texts, lambda hashes: hashes, lambda keys: _word_shard(keys, bits))
-    made = counted.groupBy("shard").applyInArrow(word_level, "shard bigint, entries bigint, total bigint").collect()
+    made = (_count(texts, lambda hashes: (_word_shard(hashes, bits), hashes, np.zeros(len(hashes), np.uint8)))
+            .groupBy("shard").applyInArrow(word_level, "shard bigint, entries bigint, total bigint").collect())
     entries = np.zeros(1 << bits, np.int64)
     for row in made:
         entries[row["shard"]] = row["entries"]
-    facts = {"shard_bits": bits, "offsets": [0, *np.cumsum(entries).tolist()], "total": sum(row["total"] for row in made)}
+    facts = {"shard_bits": bits, "offsets": [0, *np.cumsum(entries).tolist()], "total": sum(row["total"] for row in made),
+             "spread_words": [], "spread_left": []}
     os.makedirs(folder, exist_ok=True)
     with open(f"{folder}/words.json", "w") as file:
-        json.dump(facts | {"backoff": [1.0] * 40}, file)
+        json.dump(facts, file)
     if not made:
         return
-    distinct = np.uint64(facts["offsets"][-1])
-
-    def pair_keys(hashes: np.ndarray) -> np.ndarray:
-        ids, _ = _trie(folder).words(hashes)
-        ends = np.flatnonzero(hashes == END)
-        return (_previous(ids, np.concatenate([[0], ends[:-1] + 1])) * int(distinct) + ids).astype(np.uint64)
-
-    def context_counts(before: np.ndarray) -> np.ndarray:
-        trie, counts = _trie(folder), np.zeros(len(before), np.int64)
-        owner = np.searchsorted(trie.offsets, before, side="right") - 1
-        for shard in np.unique(owner):
-            mine = owner == shard
-            counts[mine] = trie._shard("words", shard, "counts")[1][before[mine] - trie.offsets[shard]]
-        return counts
-
-    def pair_shard(keys: np.ndarray) -> np.ndarray:
-        before, after = (x.astype(np.int64) for x in np.divmod(keys, distinct))
-        return _trie(folder).pair_shard(before, after, context_counts(before))
-
-    def pair_level(rows: pa.Table) -> pa.Table:
-        keys, counts = _merged(rows)
-        contexts = context_counts((keys // distinct).astype(np.int64))
-        shares = np.minimum(np.round(np.log10(contexts / counts) * STEPS), 65535).astype(np.uint16)
-        _write(f"{folder}/pairs/{rows.column('shard')[0].as_py()}", EliasFano.arrays(keys) | {"shares": shares})
-        sizes = _size(contexts)
-        return pa.table({"size": np.arange(40), "seen": np.bincount(sizes, counts, 40), "once": np.bincount(sizes, counts == 1, 40)})
-
-    sums = (_count(texts, pair_keys, pair_shard).groupBy("shard")
-            .applyInArrow(pair_level, "size bigint, seen double, once double")
-            .groupBy("size").agg(F.sum("seen").alias("seen"), F.sum("once").alias("once")).collect())
-    for row in sums:
-        facts.setdefault("backoff", [0.5] * 40)[row["size"]] = min(0.99, max(0.01, (row["once"] + 0.5) / (row["seen"] + 1)))
+    distinct = facts["offsets"][-1]
+
+    def grams(hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each pair of words, with the number of the next word in the text plus one; 0 after an end."""
+        ids, counts = _trie(folder).words(hashes)
+        ends = hashes == END
+        firsts = np.concatenate([[0], np.flatnonzero(ends)[:-1] + 1])
+        before = _previous(ids, firsts)
+        return (_trie(folder).gram_shard(before, ids, _previous(counts, firsts)),
+                (before * distinct + ids).astype(np.uint64), np.where(ends, 0, np.roll(ids, -1) + 1).astype(np.uint64))
+
+    width = -(-distinct.bit_length() // 8)
+
+    def gram_levels(rows: pa.Table) -> pa.Table:
+        own = f"{folder}/grams/{rows.column('shard')[0].as_py()}"
+        keys, nexts, counts = _merged(rows)
+        starts = np.flatnonzero(np.diff(keys, prepend=keys[0] + np.uint64(1)) != 0)
+        pair_counts, follows = np.add.reduceat(counts, starts), nexts > 0
+        kinds = np.add.reduceat(follows.astype(np.int64), starts)
+        before, word = np.divmod(keys[starts], np.uint64(distinct))
+        words, context, successors = np.unique(before, return_inverse=True, return_counts=True)
+        seen = _trie(folder).counts_of(words.astype(np.int64))
+        if follows.any():
+            pair = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))[follows]
+            _write(f"{own}/triples", Successors.coded(pair, nexts[follows] - np.uint64(1), width)
+                   | {"share": _quantised((counts[follows] - DISCOUNT) / pair_counts[pair])})
+        _write(f"{own}/pairs", Successors.coded(context, word, width)
+               | {"share": _quantised((pair_counts - DISCOUNT) / seen[context]),
+                  "left": _quantised(DISCOUNT * np.maximum(kinds, 1) / pair_counts)})
+        _write(f"{own}/contexts", EliasFano.arrays(words) | {"left": _quantised(DISCOUNT * successors / seen)})
+        spread = _trie(folder).parts(seen) > 1
+        return pa.table({"word": words[spread].astype(np.int64), "left": DISCOUNT * successors[spread] / seen[spread]})
+
+    # Only words with at least a shard's share of all tokens are spread, so there are no more of them than shards.
+    spread = (_count(texts, grams).groupBy("shard").applyInArrow(gram_levels, "word bigint, left double")
+              .groupBy("word").agg(F.sum("left").alias("left")).orderBy("word").collect())
+    facts |= {"spread_words": [row["word"] for row in spread], "spread_left": [row["left"] for row in spread]}
     with open(f"{folder}/trie.json", "w") as file:
         json.dump(facts, file)
     os.replace(f"{folder}/trie.json", f"{folder}/words.json")

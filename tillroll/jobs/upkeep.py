@@ -17,7 +17,7 @@ from tillroll.operators.cleaning import split_star
 from tillroll.operators.deletes import erase_users, retire_products
 from tillroll.operators.duplicates import merge_users
 from tillroll.operators.restatement import revenue_restatement as restate
-from tillroll.plans import erasure, monthly, pipeline
+from tillroll.plans import erasure, monthly, pipeline, tolerant
 from tillroll.plans.load import LoadOutcome, load_batches, states_of
 from tillroll.session import new_work_folder, written
 from tillroll.sources.monthly_store import MonthlyStore
@@ -126,3 +126,15 @@ WITH shared AS (
 SELECT s.user_id, s.kept_user_id, (SELECT count(*) FROM store_orders o WHERE o.user_id = s.user_id) AS orders_moved
 FROM shared s WHERE s.user_id <> s.kept_user_id
 """
+
+
+def quarantine_and_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every batch; bad records are set aside with the rule that they break, and the rest is stored."""
+    store = VersionedStore(spark, new_work_folder(spark, "quarantine"))
+    return tolerant.load_with_quarantine(store, read_star(spark, folder), read_feeds(spark, folder))
+
+
+def load_waiting_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every batch, and let orders wait until their user and product are stored."""
+    store = VersionedStore(spark, new_work_folder(spark, "waiting"))
+    return tolerant.load_with_waiting(spark, store, read_star(spark, folder), read_feeds(spark, folder))

@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import hash_bucket, table, text_words
 from tillroll.session import new_work_folder
 
-SLICE = 4 << 20
-HELD_KEYS = 4_000_000
+SLICE = 2 << 20
+HELD_KEYS = 1_000_000
 SHARD_BYTES = 12 << 20
 END = np.uint64(1)  # stands for the end of a text; no word hashes to it in practice
 STEPS = 4096  # quantisation steps for each power of ten

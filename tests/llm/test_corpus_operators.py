@@ -153,7 +153,9 @@ def test_components_of_a_long_path(spark):
     assert {r.id: r.component for r in connected_components(links).collect()} == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-def test_trie_counts_and_probabilities(spark, odd_docs, tmp_path):
+@pytest.mark.parametrize("shard_bytes", [ngram_trie.SHARD_BYTES, 4000])  # small shards spread frequent words over several
+def test_trie_counts_and_probabilities(spark, odd_docs, tmp_path, monkeypatch, shard_bytes):
+    monkeypatch.setattr(ngram_trie, "SHARD_BYTES", shard_bytes)
     folder = str(tmp_path / "trie")
     ngram_trie.build(odd_docs.select("text"), folder)
     rows = ngram_trie.score_texts(odd_docs, folder).collect()
@@ -192,6 +194,13 @@ def test_trie_counts_and_probabilities(spark, odd_docs, tmp_path):
         assert row.n_tokens == size and abs(row.score - score) <= 2e-4 * size
 
 
+def test_trie_of_an_empty_table(spark, odd_docs, tmp_path):
+    folder = str(tmp_path / "trie")
+    ngram_trie.build(odd_docs.select("text").limit(0), folder)
+    assert ngram_trie.score_texts(odd_docs.limit(0), folder).count() == 0
+    assert {(r.n_known, r.train_tokens, r.score) for r in ngram_trie.score_texts(odd_docs, folder).collect()} == {(0, 0, 0.0)}
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.sets(st.integers(0, 2**63), min_size=1, max_size=200), st.lists(st.integers(0, 2**63), max_size=50))
 def test_elias_fano_finds_exactly_its_keys(tmp_path_factory, members, others):

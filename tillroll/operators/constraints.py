@@ -2,8 +2,9 @@
 
 Parquet tables enforce neither NOT NULL, CHECK, UNIQUE nor FOREIGN KEY, so
 each constraint is a job that lists or counts violating rows.  Each table is
-scanned once per constraint kind: several columns of one table are folded
-into (column_name, value) pairs with ``stack`` before a single aggregation.
+scanned once per constraint kind, with several columns folded into
+(column_name, value) pairs by ``stack``; only repeated values are looked for
+column by column.
 """
 
 from __future__ import annotations
@@ -64,14 +65,14 @@ def unique_violations(star: Star) -> DataFrame:
     """Values repeated in a primary-key or unique column: table_name, column_name, value, occurrences."""
     frames = []
     for table, cols in UNIQUE_COLUMNS.items():
-        pairs = star.table(table).select(
-            _stack([(c, F.col(c).cast("string")) for c in cols], ("column_name", "value")))
-        frames.append(pairs.where(F.col("value").isNotNull())
-                      .groupBy("column_name", "value")
-                      .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
-                      .where(F.col("occurrences") > 1)
-                      .select(F.lit(table).alias("table_name"), "column_name", "value",
-                              "occurrences"))
+        # Column by column, in its own type: a task then holds the values of one column, and keys take 8 bytes each.
+        for c in cols:
+            frames.append(star.table(table).where(F.col(c).isNotNull())
+                          .groupBy(c)
+                          .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
+                          .where(F.col("occurrences") > 1)
+                          .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                                  F.col(c).cast("string").alias("value"), "occurrences"))
     return _union(frames)
 
 

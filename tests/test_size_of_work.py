@@ -1,6 +1,28 @@
-"""How repeated values are looked for."""
+"""Merges and constraint checks whose joins are too large to broadcast."""
 
-from tillroll.jobs import constraints
+import pytest
+
+from tillroll.jobs import constraints, merging
+
+
+@pytest.fixture
+def large_joins(spark):
+    """Settings under which small tables are joined and their partitions coalesced as large ones are."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_touched_months_of_tables_too_large_to_broadcast(spark, sf001, large_joins):
+    stored = spark.read.parquet(f"{sf001}/store_orders.parquet").count()
+    months = merging.touched_months(spark, sf001).collect()
+    assert sum(r.inserted for r in months) == merging.upsert_orders(spark, sf001).count() - stored
+    assert sum(r.changed_in for r in months) == sum(r.changed_out for r in months) > 0
 
 
 def test_repeated_values_are_grouped_in_their_own_type(spark, sf001):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import merge as m
+from tillroll.session import written
 from tillroll.sources.tables import Feeds, Star, read_feeds, read_star, read_table
 
 
@@ -70,7 +71,8 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def touched_months(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     merged = m.merge_batches(star, read_feeds(spark, folder))
-    return m.touched_months(star.orders, merged.star.orders)
+    # Written first, since Spark may fail to join a union of joins whose partitions it has coalesced.
+    return m.touched_months(star.orders, written(merged.star.orders, "merged-orders"))
 
 
 # Expected-result SQL for the conform jobs (DuckDB, feeds as views).  The price is

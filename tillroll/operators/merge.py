@@ -237,17 +237,14 @@ def touched_months(before: DataFrame, after: DataFrame) -> DataFrame:
     a = after.select("source_order_id", F.struct(*values).alias("_new"))
     j = a.join(b, "source_order_id", "left")
     differs = reduce_or([~F.col("_new")[v].eqNullSafe(F.col("_old")[v]) for v in values])
-    inserted = j.where(F.col("_old").isNull()).select(
-        F.trunc(F.col("_new.order_date").cast("date"), "month").alias("month"),
-        F.lit(1).alias("inserted"), F.lit(0).alias("changed_in"), F.lit(0).alias("changed_out"))
-    changed = j.where(F.col("_old").isNotNull() & differs)
-    moved_in = changed.select(F.trunc(F.col("_new.order_date").cast("date"), "month").alias("month"),
-                              F.lit(0).alias("inserted"), F.lit(1).alias("changed_in"),
-                              F.lit(0).alias("changed_out"))
-    moved_out = changed.select(F.trunc(F.col("_old.order_date").cast("date"), "month").alias("month"),
-                               F.lit(0).alias("inserted"), F.lit(0).alias("changed_in"),
-                               F.lit(1).alias("changed_out"))
-    return (inserted.unionByName(moved_in).unionByName(moved_out)
+
+    def effect(side: str, name: str) -> Column:
+        return F.struct(F.trunc(F.col(f"{side}.order_date").cast("date"), "month").alias("month"),
+                        *[F.lit(int(c == name)).alias(c) for c in ("inserted", "changed_in", "changed_out")])
+    # One pass: each altered row yields its effects on the months it is or was in.
+    effects = (F.when(F.col("_old").isNull(), F.array(effect("_new", "inserted")))
+               .when(differs, F.array(effect("_new", "changed_in"), effect("_old", "changed_out"))))
+    return (j.select(F.explode(effects).alias("effect")).select("effect.*")
             .groupBy("month")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("inserted", "changed_in", "changed_out")])
             .orderBy(F.col("month").asc_nulls_first()))

@@ -1,8 +1,14 @@
-"""Merges and constraint checks whose joins are too large to broadcast."""
+"""Merges and constraint checks whose joins are too large to broadcast, and how much they group and judge."""
+
+import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.jobs import constraints, merging
+from tillroll.plans.refusals import judge, refusal_inputs
+from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.tables import Feeds, empty_star
 
 
 @pytest.fixture
@@ -28,3 +34,14 @@ def test_touched_months_of_tables_too_large_to_broadcast(spark, sf001, large_joi
 def test_repeated_values_are_grouped_in_their_own_type(spark, sf001):
     plan = constraints.constraint_unique(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [order_id" in plan and "Aggregate [column_name" not in plan
+
+
+def test_only_orders_with_a_bad_value_are_judged(spark):
+    """A made-up feed: o1 is good, o2 is bad in batch 2, after a good record in batch 1."""
+    make = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])
+    day = dt.datetime(2025, 1, 5)
+    feeds = Feeds(make("batch_products", [("p1", "Mug", "Home", 2.0, 1, 1)]), make("batch_users", [("u1", "Al", "a@x.example", dt.date(2025, 1, 1), 1, 1)]),
+                  make("batch_orders", [("o1", "u1", "p1", day, 1, 1, 1), ("o2", "u1", "p1", day, 1, 2, 1), ("o2", "u1", "p1", day, 0, 3, 2)]))
+    inputs = refusal_inputs(empty_star(spark), feeds, F.lit(True))
+    assert {r.source_order_id for r in inputs.orders.collect()} == {"o2"}
+    assert [r.batch_id for r in judge(inputs, [1, 2]).collect()] == [2]

@@ -40,7 +40,7 @@ def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def _resolved(spark: SparkSession, folder: str) -> DataFrame:
     star, records = read_star(spark, folder), m.applied_records(read_feeds(spark, folder), None)
-    return m.resolve_orders(records.orders, m.merge_users(star, records).table, m.merge_products(star, records).table)
+    return m.resolve_orders(records.orders, m.merge_users(star, records).keys, m.merge_products(star, records).keys)
 
 
 def resolve_order_keys(spark: SparkSession, folder: str) -> DataFrame:

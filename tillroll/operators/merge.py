@@ -74,9 +74,10 @@ def high_water_mark(table: DataFrame, surrogate: str) -> int:
 
 @dataclass(frozen=True)
 class Upserted:
-    """Result of one merge: the new table (with ``_since``) and the new keys."""
+    """Result of one merge: the new table and all its keys (both with ``_since``), and the new keys."""
 
     table: DataFrame
+    keys: DataFrame
     new_keys: DataFrame
     mark: int
 
@@ -105,13 +106,14 @@ def upsert(target: DataFrame, newest: DataFrame, surrogate: str, key: str, value
                     F.lit(None).cast("bigint").alias("_since")))
     added = newest.drop("first_seq", "_since").join(new_keys, key).select(surrogate, key, *values, "_since")
     merged = kept.unionByName(added)
-    return Upserted(merged, new_keys, mark)
+    keys = target.select(surrogate, key, F.lit(None).cast("bigint").alias("_since")).unionByName(new_keys.select(surrogate, key, "_since"))
+    return Upserted(merged, keys, new_keys, mark)
 
 
 def resolve_orders(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Tag each order record with the stored keys its source ids resolve to in its batch.
 
-    ``users``/``products`` are merged dimensions carrying ``_since``.  Adds
+    ``users``/``products`` are the keys of merged dimensions, with ``_since``.  Adds
     user_id, product_id (NULL when not resolvable at the record's batch) and
     ``resolved``.  Records with a null source_order_id are kept with
     ``resolved`` false.
@@ -173,7 +175,7 @@ def merge_batches(star: Star, feeds: Feeds, batches: Column | None = None,
     recs = applied_records(feeds, batches)
     prod = merge_products(star, recs, marks.get("store_products"))
     users = merge_users(star, recs, marks.get("store_users"))
-    resolved = resolve_orders(recs.orders, users.table, prod.table).checkpoint()
+    resolved = written(resolve_orders(recs.orders, users.keys, prod.keys), "resolved")
     ok = resolved.where(F.col("resolved"))
     orders = upsert(star.orders, newest_per_key(ok, "source_order_id", ORDER_VALUES),
                     "order_id", "source_order_id", ORDER_VALUES, marks.get("store_orders"))

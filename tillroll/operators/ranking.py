@@ -13,20 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_folder
+from tillroll.session import written
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
     """Add column ``out`` with the numbers 1, 2, ... over ``order``, which must identify rows.
 
-    The sorted rows are checkpointed once, so counts and places come from the
-    same partitioning.
+    The sorted rows are written once, so counts and places come from the same
+    partitioning.
     """
     spark = df.sparkSession
-    shared_folder(spark)  # checkpoint() below needs the shared folder
     # The id holds the partition above its 33 lowest bits and the place in the partition in them.
-    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
+    placed = written(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                     .withColumn("_place", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright("_place", 33)
     offsets, before = [], 0
     for row in placed.groupBy(part.alias("part")).count().orderBy("part").collect():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.merge import ORDER_VALUES, PRODUCT_VALUES, USER_VALUES
 from tillroll.operators.quality import batch_ids
 from tillroll.plans.load import LoadOutcome, load_and_publish, load_batches
-from tillroll.plans.refusals import changed_rows, judge, prepare
+from tillroll.plans.refusals import changed_rows, judge, prepare, refusal_inputs
 from tillroll.session import written
 from tillroll.sources.schemas import SCHEMAS, STORE_KEYS, STORE_TABLES
 from tillroll.sources.store import VersionedStore, store_marks
@@ -109,10 +109,10 @@ def replay_each_batch(spark: SparkSession, store: VersionedStore, feeds: Feeds,
     beside the store's versions, by table and batch; the store itself stays.
     """
     star = store.read()
-    prep = prepare(star, feeds, F.col("batch_id").isin(batches))
-    refused = judge(prep, star, []).withColumn("_refused", F.lit(True)).checkpoint()
+    replayed = F.col("batch_id").isin(batches)
+    refused = written(judge(refusal_inputs(star, feeds, replayed), []), "refused")
     rows = {name: written(changed.join(refused, "batch_id", "left_anti"), "replayed")
-            for name, changed in changed_rows(prep, star, []).items()}
+            for name, changed in changed_rows(prepare(star, feeds, replayed), []).items()}
     sizes = {name: star.table(name).count() for name in STORE_TABLES}
     every = spark.createDataFrame([(b, name, n) for b in batches for name, n in sizes.items()],
                                   "batch_id bigint, table_name string, rows_before bigint")

@@ -46,7 +46,7 @@ def sort_records(star: Star, feeds: Feeds, marks: dict[str, int]) -> Sorted:
                              "product_id", "source_product_id", PRODUCT_VALUES, marks["store_products"])
     merged_users = upsert(star.users, newest_per_key(users.where("rule is null"), "source_user_id", USER_VALUES),
                           "user_id", "source_user_id", USER_VALUES, marks["store_users"])
-    orders = resolve_orders(invalid(conform_orders(feeds.orders), F.col("quantity") <= 0), merged_users.table, merged_products.table)
+    orders = resolve_orders(invalid(conform_orders(feeds.orders), F.col("quantity") <= 0), merged_users.keys, merged_products.keys)
     orders = orders.withColumn("rule", F.coalesce("rule", F.when(~F.col("resolved"), "unknown_reference")))
     return Sorted(products, users, written(repeated(orders, "source_order_id"), "judged-orders"), merged_products, merged_users)
 
@@ -103,8 +103,8 @@ def load_with_waiting(spark: SparkSession, store: VersionedStore, initial: Star,
     if begun and store.has_side_output(WAITING, store.latest()):
         waiting = waiting.unionByName(store.side_output(WAITING))
 
-    users = found.merged_users.table.select("source_user_id", "user_id", F.col("_since").alias("_user_since"))
-    products = found.merged_products.table.select("source_product_id", "product_id", F.col("_since").alias("_product_since"))
+    users = found.merged_users.keys.select("source_user_id", "user_id", F.col("_since").alias("_user_since"))
+    products = found.merged_products.keys.select("source_product_id", "product_id", F.col("_since").alias("_product_since"))
     now = found.orders.agg(F.min("batch_id")).first()[0]  # for references that another load stored in the meantime
     resolved_by = F.when(F.col("user_id").isNotNull() & F.col("product_id").isNotNull(),
                          F.coalesce(F.greatest("_user_since", "_product_since"), F.lit(now), F.col("batch_id")))

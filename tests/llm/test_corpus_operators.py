@@ -130,6 +130,21 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_copies_that_are_linked_with_their_original_only(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for _ in range(2):
+        base = [f"w{x}" for x in rng.integers(0, 20000, 150)]
+        for copy in range(250):
+            own = list(base)
+            for at in rng.choice(150, 4 if copy != 120 else 0, replace=False):  # any two copies share too little
+                own[at] = f"n{rng.integers(0, 10 ** 9)}"
+            rows.append((len(rows), " ".join(own)))
+    assert _jaccard(rows[0][1], rows[120][1], 4) >= 0.8 > _jaccard(rows[0][1], rows[1][1], 4)
+    found = near_duplicates.near_duplicate_groups(documents(spark, rows), shingle_words=4).collect()
+    assert [r for r in found if r.component_id != r.doc_id - r.doc_id % 250] == []
+
+
 def test_near_duplicates_among_short_texts(spark):
     rng = np.random.default_rng(4)
     texts = [[f"w{x}" for x in rng.integers(0, 90000, 14)] for _ in range(150)]

@@ -9,8 +9,10 @@ members share, such as a template, doesn't hold them together.
 
 A huge group of copies would stay together in every tree.  So before the trees,
 members of large nodes are compared with a few chosen ones of the same node, and
-linked members become one group.  From then on only links between different
-groups are looked for, and a node with a single group is done.
+linked members become one group.  Copies that were each edited in their own way
+are often linked with their original only, so most of the chosen ones are those
+most like the others.  From then on only links between different groups are
+looked for, and a node with a single group is done.
 
 Sketches only propose links.  A link counts once the full sets confirm it.
 Texts with equal sets are one member throughout.
@@ -30,10 +32,11 @@ from tillroll.llm.components import connected_components
 
 BINS = 128
 TREES = 12
-TYING_TREES = 4  # trees whose large nodes tie groups of copies together first
 DEEP_TREES = 6  # trees that branch on from large nodes; members that are much alike meet in most trees
 SMALL_NODE = 24
 CHOSEN = 12  # members of a large node that all others are compared with
+CENTRAL = 8  # those of them that are most like the rest
+LIKELIEST = 3  # chosen ones that a member may be linked with: a sketch can rank the original behind another copy
 BRANCHES = 8  # nodes that a member of a large node of the first level goes on to
 LATER_BRANCHES = 2  # the same on later levels, where each member is in several nodes already
 PART = 4096  # members of a large node that share a task, as a rule
@@ -172,7 +175,7 @@ def branches(path: np.ndarray, sketch: np.ndarray, marks: np.ndarray, most: int)
 
 
 def _meet_chosen(percent: int, most: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The likeliest link of each member of a large node to a chosen one of another group, and the nodes it goes on to."""
+    """The likeliest links of each member of a large node to chosen ones of other groups, and the nodes it goes on to."""
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, len(whole), 2048):
@@ -183,17 +186,20 @@ def _meet_chosen(percent: int, most: int) -> Callable[[Iterable[pa.RecordBatch]]
                 marks = _sketch(batch.column(8).flatten()).reshape(len(path), CHOSEN, BINS)
                 like = np.stack([(sketch == marks[:, i]).mean(axis=1) for i in range(CHOSEN)], axis=1)
                 like[~may_link(like, size[:, None], sizes, percent) | (groups == group[:, None])] = -1
-                best = like.argmax(axis=1)
-                like = like[np.arange(len(path)), best]
                 nodes, counts = np.zeros((len(path), 0), np.uint64), np.zeros(len(path), np.int64)
                 if most:
                     nodes, counts = branches(path.view(np.uint64), sketch, marks, most)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
                 nodes = _signed(nodes[np.arange(nodes.shape[1]) < counts[:, None]])
-                rows = pa.RecordBatch.from_arrays(
-                    [pa.array(member), pa.array(others[np.arange(len(path)), best], mask=like < 0), pa.array(like),
-                     pa.ListArray.from_arrays(offsets, nodes)], ["a", "b", "likeness", "paths"])
-                yield rows.filter(pa.array((like >= 0) | (counts > 0)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(member), pa.nulls(len(path), pa.int64()), pa.nulls(len(path), pa.float64()),
+                     pa.ListArray.from_arrays(offsets, nodes)], ["a", "b", "likeness", "paths"]).filter(pa.array(counts > 0))
+                best = np.argsort(-like, axis=1)[:, :LIKELIEST]
+                at, rank = np.nonzero(np.take_along_axis(like, best, axis=1) >= 0)
+                best = best[at, rank]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(member[at]), pa.array(others[at, best]), pa.array(like[at, best]),
+                     pa.nulls(len(at), pa.list_(pa.int64()))], ["a", "b", "likeness", "paths"])
 
     return meet
 
@@ -210,34 +216,55 @@ def _nodes(rows: DataFrame) -> DataFrame:
                   .where("low < high").select("path", "n", "chosen"), "nodes")
 
 
-def _large_nodes(rows: DataFrame, nodes: DataFrame, sketched: DataFrame, percent: int, most: int) -> DataFrame:
-    """What :func:`_meet_chosen` finds in all large nodes."""
-    large = nodes.where(F.col("n") > SMALL_NODE)
+def _likeness_to_chosen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How like the chosen ones of its node each member is on average."""
+    for whole in batches:
+        for start in range(0, len(whole), 2048):
+            batch = whole.slice(start, 2048)
+            sketch, marks = _sketch(batch.column(4)), _sketch(batch.column(8).flatten()).reshape(len(batch), CHOSEN, BINS)
+            like = sum((sketch == marks[:, i]).mean(axis=1) for i in range(CHOSEN)) / CHOSEN
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(like)], ["path", "member", "likeness"])
+
+
+def _beside_chosen(rows: DataFrame, nodes: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Each member of ``nodes`` with the chosen ones of its node."""
     held = F.struct("member", "group", "n_shingles", "sketch")
-    of_node = (large.select("path", "n", F.explode("chosen").alias("member")).join(sketched, "member")
+    of_node = (nodes.select("path", "n", F.explode("chosen").alias("member")).join(sketched, "member")
                .groupBy("path", "n").agg(F.collect_list(held).alias("chosen"))
                .withColumn("part", F.explode(F.sequence(F.lit(0), F.floor(F.col("n") / PART).cast("int")))).drop("n"))
     # A node may hold most of the members, so they are dealt out in parts.  There is one such node at most for
     # every 4,096 rows.
     huge = F.broadcast(nodes.where(F.col("n") >= PART).select("path", (F.floor(F.col("n") / PART) + 1).alias("parts")))
     part = F.pmod(F.xxhash64(F.lit(5), "member"), F.coalesce("parts", F.lit(1))).cast("int")
-    wide = (rows.select("member", "path").join(huge, "path", "left").withColumn("part", part).join(of_node, ["path", "part"]).join(sketched, "member")
+    return (rows.select("member", "path").join(huge, "path", "left").withColumn("part", part).join(of_node, ["path", "part"]).join(sketched, "member")
             .select("path", "member", "group", "n_shingles", "sketch", F.col("chosen.member").alias("others"), F.col("chosen.group").alias("groups"),
                     F.col("chosen.n_shingles").alias("sizes"), F.col("chosen.sketch").alias("marks")))
-    return wide.mapInArrow(_meet_chosen(percent, most), _NODE_ROWS)
+
+
+def _large_nodes(rows: DataFrame, nodes: DataFrame, sketched: DataFrame, percent: int, most: int) -> DataFrame:
+    """What :func:`_meet_chosen` finds in all large nodes, once members most like the others are among the chosen."""
+    large = nodes.where(F.col("n") > SMALL_NODE)
+    like = _beside_chosen(rows, large, sketched).mapInArrow(_likeness_to_chosen, "path bigint, member bigint, likeness double")
+    turn = F.pmod(F.xxhash64(F.lit(6), "member"), F.lit(CENTRAL))
+    central = like.groupBy("path").agg(F.array(*(F.max(F.when(turn == i, F.struct("likeness", "member"))).getField("member")
+                                                 for i in range(CENTRAL))).alias("central"))
+    chosen = F.array(*(F.coalesce(F.col("central")[i], F.col("chosen")[CHOSEN - 1 - i]) for i in range(CENTRAL)),
+                     *(F.col("chosen")[i] for i in range(CHOSEN - CENTRAL)))
+    large = staged(large.join(central, "path").select("path", "n", chosen.alias("chosen")), "central")
+    return _beside_chosen(rows, large, sketched).mapInArrow(_meet_chosen(percent, most), _NODE_ROWS)
 
 
 def copies_of_chosen(members: DataFrame, percent: int) -> DataFrame:
-    """Probable links that tie large groups of near copies together, one at most for each member and tree."""
+    """Probable links that tie large groups of near copies together, a few at most for each member and tree."""
     sketched = members.select("member", F.col("member").alias("group"), "n_shingles", "sketch")
-    rows = members.select("member", F.col("member").alias("group"), F.explode(F.slice("paths", 1, TYING_TREES)).alias("path"))
+    rows = members.select("member", F.col("member").alias("group"), F.explode("paths").alias("path"))
     return _large_nodes(rows, _nodes(rows), sketched, percent, 0).where("b is not null").select("a", "b").distinct()
 
 
 def candidate_links(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of members of different groups that may be ``percent`` similar by their sketches and sizes, from all trees.
 
-    ``a`` has few partners, as many as its nodes hold or one for each large node; ``b`` may have any number.
+    ``a`` has few partners, as many as its nodes hold or a few for each large node; ``b`` may have any number.
     """
     sketched = members.select("member", "group", "n_shingles", "sketch")
     rows = members.select("member", "group", F.posexplode("paths").alias("tree", "path"))

@@ -121,3 +121,10 @@ def test_a_version_without_its_marker_is_not_read(spark, small):
     assert small.versions() == [0] and small.read().users.count() == 2
     monthly.load_by_month(spark, small, feeds_of(spark, ("o1", "u1", "p1", T(2025, 1, 5), 1, 1, 7)))
     assert small.versions() == [0, 2] and all(small.read().table(t).count() == n for t, n in zip(STORE_TABLES, (2, 2, 3), strict=True))
+
+
+def test_a_version_holds_only_the_rows_it_alters(spark, small):
+    monthly.load_by_month(spark, small, feeds_of(spark, ("o4", "u2", "p1", T(2025, 2, 9), 1, 1, 7), ("o1", "u1", "p1", T(2025, 3, 5), 1, 2, 8)))
+    held = spark.read.option("basePath", f"{small.root}/store_orders").parquet(*small.folders("store_orders")).where("since > 0")
+    assert sorted((r.since, r.source_order_id, str(r.part), r.gone) for r in held.collect()) == [
+        (1, "o4", "2025-02-01", False), (2, "o1", "2025-01-01", True), (2, "o1", "2025-03-01", False)]

@@ -27,10 +27,10 @@ def stream_gated_load(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     loader = run_stream_load(spark, folder, new_work_folder(spark, "stream-kpis"), star, gated=True)
-    return loader.latest_side_output("sales_kpis", sales_kpis(star.orders, star.products))
+    return loader.latest_figures("sales_kpis", sales_kpis(star.orders, star.products))
 
 
 def stream_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     loader = run_stream_load(spark, folder, new_work_folder(spark, "stream-trend"), star, gated=True)
-    return loader.latest_side_output("monthly_trend", monthly_trend(star.orders, star.products, ALL))
+    return loader.latest_figures("monthly_trend", monthly_trend(star.orders, star.products, ALL)).orderBy("month")

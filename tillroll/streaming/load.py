@@ -7,12 +7,12 @@ is harmless).  Each feed must number its records without gaps in ``_seq``,
 from 0 on and in batch order.  A batch is complete once every feed has a record
 of a later batch and no number below it is missing, or when the caller says that
 the feeds have ended; complete batches are decided in batch_id order.  A late
-second copy of a record that has arrived already cannot be told from none.  Each decided batch is loaded against the newest store
-version exactly as the batch loaders do, and an applied batch is published
-as a new store version whose side outputs hold the batch's result row, its
-quality report and the refreshed sales figures.  Refused batches get a
-decision record.  On restart the decided batches are read back from the
-store, so no batch is applied twice or skipped.
+second copy of a record that has arrived already cannot be told from none.
+Batches that are complete together are loaded in one pass over the newest store
+version, exactly as the batch loaders do.  Each applied batch makes a store version
+of its own, kept with its result row, its quality report and the sales
+figures after it; refused batches leave a result row and a report.  On restart
+the decided batches are read back from the store, so no batch is applied twice or skipped.
 """
 
 from __future__ import annotations
@@ -22,12 +22,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.dashboard import ALL, monthly_trend
 from tillroll.operators.quality import quality_report
-from tillroll.operators.reports import sales_kpis
+from tillroll.operators.running import figures_by_month, monthly_trend_over_time, sales_kpis_over_time
 from tillroll.plans.load import GATED_SCHEMA, load_batches
+from tillroll.plans.monthly import publish_batches, written_states
+from tillroll.session import written
+from tillroll.sources.monthly_store import MonthlyStore
 from tillroll.sources.schemas import BATCH_ORDERS, BATCH_PRODUCTS, BATCH_USERS
-from tillroll.sources.store import Files, VersionedStore, store_marks
+from tillroll.sources.store import Files, store_marks
 from tillroll.sources.tables import Feeds, Star
 
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}  # the default keeps milliseconds only
@@ -47,8 +49,7 @@ def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The three feeds as one stream of (kind, batch_id, _seq, record as JSON)."""
     parts = []
     for kind, schema in _KINDS.items():
-        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
-            feed_path(spark, folder, f"batch_{kind}"))
+        s = spark.readStream.schema(schema).parquet(feed_path(spark, folder, f"batch_{kind}"))
         parts.append(s.select(F.lit(kind).alias("kind"), "batch_id", "_seq",
                               F.to_json(F.struct(*schema.fieldNames()), _JSON).alias("record")))
     out = parts[0]
@@ -67,9 +68,8 @@ class StreamLoader:
     gated: bool
 
     def __post_init__(self):
-        self.store = VersionedStore(self.spark, f"{self.root}/store")
+        self.store = MonthlyStore(self.spark, f"{self.root}/store")
         self.staging = f"{self.root}/staging"
-        self.refusals = f"{self.root}/refused"
         self._fs = Files(self.spark, self.root)
 
     # -- staging ---------------------------------------------------------
@@ -81,32 +81,24 @@ class StreamLoader:
             return None
         return self.spark.read.parquet(self.staging)
 
-    def _feeds(self, staged: DataFrame, batch_id: int) -> Feeds:
-        one = staged.where(F.col("batch_id") == F.lit(batch_id))
-        frames = []
-        for kind, schema in _KINDS.items():
-            frames.append(one.where(F.col("kind") == kind)
-                          .select(F.from_json("record", schema, _JSON).alias("r")).select("r.*"))
-        return Feeds(*frames)
+    def _feeds(self, staged: DataFrame, batches: list[int]) -> Feeds:
+        """The staged records of some batches, parsed once."""
+        some = staged.where(F.col("batch_id").isin(batches))
+        return Feeds(*(written(some.where(F.col("kind") == kind).select(F.from_json("record", schema, _JSON).alias("r")).select("r.*"), f"arrived-{kind}")
+                       for kind, schema in _KINDS.items()))
 
     # -- decisions -------------------------------------------------------
     def decided(self) -> dict[int, tuple]:
-        out = {}
-        for v in self.store.versions():
-            if self.store.has_side_output("batch_results", v):
-                for r in self.store.side_output("batch_results", v).collect():
-                    out[r.batch_id] = tuple(r)
-        if self._fs.exists(self.refusals) and self._fs.children(self.refusals):
-            for name in self._fs.children(self.refusals):
-                for r in self.spark.read.schema(GATED_SCHEMA).parquet(
-                        f"{self.refusals}/{name}").collect():
-                    out[r.batch_id] = tuple(r)
-        return out
+        folders = self.store.folders("batch_results")
+        return {r.batch_id: tuple(r) for r in self.spark.read.schema(GATED_SCHEMA).parquet(*folders).collect()} if folders else {}
 
     def current(self) -> tuple[Star, dict[str, int]]:
-        if self.store.latest() is None:
-            return self.initial, store_marks(self.initial)
-        return self.store.read(), self.store.marks()
+        """The newest version, written once since loads read it several times, and its key marks."""
+        if not self.store.versions():
+            self.store.begin(self.initial, store_marks(self.initial))
+            return self.store.read(), self.store.marks()
+        star = self.store.read()
+        return Star(*(written(rows, "newest") for rows in (star.products, star.users, star.orders))), self.store.marks()
 
     def advance(self, final: bool = False) -> None:
         """Decide every complete, undecided batch in batch_id order."""
@@ -118,12 +110,8 @@ class StreamLoader:
         ids = sorted({r.batch_id for r in arrived})
         done = self.decided()
         horizon = min(self._complete_below([r for r in arrived if r.kind == k]) for k in _KINDS)
-        for b in ids:
-            if b in done:
-                continue
-            if not final and b >= horizon:
-                break
-            self._decide(staged, b)
+        if ready := [b for b in ids if b not in done and (final or b < horizon)]:
+            self._decide(self._feeds(staged, ready))
 
     @staticmethod
     def _complete_below(batches: list) -> float:
@@ -135,32 +123,31 @@ class StreamLoader:
             horizon, seen = batch.batch_id, seen + batch.n
         return horizon
 
-    def _decide(self, staged: DataFrame, batch_id: int) -> None:
-        feeds = self._feeds(staged, batch_id)
+    def _decide(self, feeds: Feeds) -> None:
         star, marks = self.current()
         outcome = load_batches(self.spark, star, feeds, gated=self.gated, marks=marks)
-        row = outcome.batches
-        report = quality_report(feeds)
+        outputs = {"batch_results": outcome.batches, "quality_report": quality_report(feeds)}
+        states = {}
         if outcome.applied:
-            new = outcome.star
-            self.store.write(new, outcome.marks, {
-                "batch_results": row, "quality_report": report,
-                "sales_kpis": sales_kpis(new.orders, new.products),
-                "monthly_trend": monthly_trend(new.orders, new.products, ALL)})
-        else:
-            report.write.mode("overwrite").parquet(f"{self.root}/refused_reports/b{batch_id}")
-            row.write.mode("overwrite").parquet(f"{self.refusals}/b{batch_id}")
+            states = written_states(star, feeds, outcome)
+            applied = self.spark.createDataFrame([(b,) for b in outcome.applied], "batch_id bigint")
+            figures = written(figures_by_month(star, states, applied), "figures")
+            outputs |= {"sales_kpis": sales_kpis_over_time(figures), "monthly_trend": monthly_trend_over_time(figures)}
+        publish_batches(self.store, marks, states, outcome.applied, outputs)
 
     # -- results ---------------------------------------------------------
     def results(self) -> DataFrame:
         rows = sorted(self.decided().values())
         return self.spark.createDataFrame(rows, GATED_SCHEMA)
 
-    def latest_side_output(self, name: str, empty_from: DataFrame) -> DataFrame:
-        latest = self.store.latest()
-        if latest is None:
+    def latest_figures(self, name: str, empty_from: DataFrame) -> DataFrame:
+        """``sales_kpis`` or ``monthly_trend`` after the newest applied batch, or ``empty_from`` if there is none."""
+        folders = self.store.folders(name)
+        if not folders:
             return empty_from
-        return self.store.side_output(name, latest)
+        # The sales figures have one row for each applied batch; a trend may have none.
+        newest = self.spark.read.parquet(self.store.folders("sales_kpis")[-1]).agg(F.max("batch_id")).first()[0]
+        return self.spark.read.parquet(folders[-1]).where(F.col("batch_id") == newest).drop("batch_id")
 
 
 def run_stream_load(spark: SparkSession, folder: str, root: str, initial: Star,

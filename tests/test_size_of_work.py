@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.jobs import constraints, merging
+from tillroll.operators.merge import USER_VALUES, upsert
 from tillroll.plans.refusals import judge, refusal_inputs
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.tables import Feeds, empty_star
@@ -45,3 +46,15 @@ def test_only_orders_with_a_bad_value_are_judged(spark):
     inputs = refusal_inputs(empty_star(spark), feeds, F.lit(True))
     assert {r.source_order_id for r in inputs.orders.collect()} == {"o2"}
     assert [r.batch_id for r in judge(inputs, [1, 2]).collect()] == [2]
+
+
+def test_a_merge_joins_stored_rows_with_their_updates_only(spark):
+    """Made-up users: many new ones arrive with one that is stored already."""
+    day = dt.date(2025, 1, 1)
+    stored = spark.createDataFrame([(n, f"u{n}", "Al", f"{n}@x.example", day) for n in range(1, 4)], SCHEMAS["store_users"])
+    newest = spark.createDataFrame([(f"u{n}", "Bo", f"{n}@x.example", day, n, 1) for n in range(3, 200)],
+                                   "source_user_id string, name string, email string, registration_date date, first_seq bigint, _since bigint")
+    merged = upsert(stored, newest, "user_id", "source_user_id", USER_VALUES)
+    assert merged.table.count() == 199 and merged.table.where("name = 'Al'").count() == 2
+    updates = [f for f in merged.table.inputFiles() if "tillroll-updates" in f]
+    assert spark.read.parquet(*updates).count() == 1

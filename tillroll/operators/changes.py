@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.history import held_keys
 from tillroll.sources.schemas import SCHEMAS, STORE_KEYS, STORE_TABLES
 from tillroll.sources.tables import Star
 
@@ -29,7 +30,7 @@ def change_set(before: Star, after: Star, touched: dict[str, DataFrame] | None =
         columns = SCHEMAS[name].fieldNames()
         old, new = before.table(name), after.table(name)
         if touched is not None:
-            old, new = (rows.join(touched[name], key, "left_semi") for rows in (old, new))
+            old, new = old.join(held_keys(old, touched[name], key), key, "left_semi"), new.join(touched[name], key, "left_semi")
         old = old.select(F.col(surrogate).alias("_key"), F.struct(*columns).alias("_old"))
         both = new.join(old, new[surrogate] == old["_key"], "left")
         inserted = F.col("_key").isNull()

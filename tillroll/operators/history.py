@@ -7,9 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import written
+
 BEFORE_ALL = -(2 ** 62)  # stands for the batch of rows stored before any batch
 
 
+def held_keys(stored: DataFrame, sent: DataFrame, key: str) -> DataFrame:
+    """The keys of ``stored`` rows that ``sent`` names too, written once.
+
+    Only keys are shuffled to find them; if they are few, Spark broadcasts them and the stored rows stay where they are.
+    """
+    return written(stored.select(key).join(sent.select(key), key, "left_semi"), "held")
+
+
 def row_states(stored: DataFrame, sent: DataFrame, new_keys: DataFrame, surrogate: str, key: str, values: list[str]) -> DataFrame:
     """Every state of the rows that batches wrote, without writes that altered nothing.
 
@@ -19,7 +29,7 @@ def row_states(stored: DataFrame, sent: DataFrame, new_keys: DataFrame, surrogat
     struct of the values it replaced (null for a new row), and ``until``, the batch that
     replaced it (null for the last state).
     """
-    touched = stored.join(sent.select(key).distinct(), key, "left_semi").select(surrogate, key, *values)
+    touched = stored.join(held_keys(stored, sent, key), key, "left_semi").select(surrogate, key, *values)
     keys = touched.select(surrogate, key).unionByName(new_keys.select(surrogate, key))
     every = (touched.withColumn("batch_id", F.lit(BEFORE_ALL).cast("bigint"))
              .unionByName(sent.join(keys, key).select(surrogate, key, *values, "batch_id")))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.decimals import conform_price
+from tillroll.operators.history import held_keys
 from tillroll.operators.ranking import number_rows
 from tillroll.session import written
 from tillroll.sources.tables import Feeds, Star
@@ -96,11 +97,12 @@ def upsert(target: DataFrame, newest: DataFrame, surrogate: str, key: str, value
         mark = high_water_mark(target, surrogate)
     # Only what arrives is ever the side that may be broadcast: a small batch never shuffles the store.
     newest = written(newest, "newest")
-    held = target.select(key).join(newest.select(key), key, "left_semi")
+    held = held_keys(target, newest, key)
     new_rows = newest.join(held, key, "left_anti").select(key, "first_seq", "_since")
     new_keys = (number_rows(new_rows, [F.col("first_seq"), F.col(key)], "_number")
                 .select(key, "first_seq", "_since", (F.col("_number") + F.lit(mark)).alias(surrogate)))
-    incoming = newest.select(key, *[F.col(v).alias(f"_new_{v}") for v in values], F.lit(True).alias("_incoming"))
+    incoming = written(newest.join(held, key, "left_semi")
+                       .select(key, *[F.col(v).alias(f"_new_{v}") for v in values], F.lit(True).alias("_incoming")), "updates")
     kept = (target.select(surrogate, key, *values).join(incoming, key, "left")
             .select(surrogate, key, *[F.when(F.col("_incoming"), F.col(f"_new_{v}")).otherwise(F.col(v)).alias(v) for v in values],
                     F.lit(None).cast("bigint").alias("_since")))

@@ -90,7 +90,8 @@ def refusal_inputs(star: Star, feeds: Feeds, candidates: Column) -> Prepared:
     No other order can get a batch refused, so the cost follows the bad records, not the feeds.
     """
     orders = feeds.orders
-    bad = orders.where(candidates & _bad_order(F.col("order_date"), F.col("quantity").cast("int"))).select("source_order_id").distinct()
+    # Written first: the few ids are then broadcast, and the orders need no shuffle.
+    bad = written(orders.where(candidates & _bad_order(F.col("order_date"), F.col("quantity").cast("int"))).select("source_order_id").distinct(), "bad-orders")
     return prepare(star, Feeds(feeds.products, feeds.users, orders.join(bad, "source_order_id", "left_semi")), candidates)
 
 

@@ -12,7 +12,7 @@ from tillroll.session import new_work_folder
 from tillroll.sources.monthly_store import MonthlyStore
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.store import store_marks
-from tillroll.sources.tables import Feeds, Star, read_star
+from tillroll.sources.tables import Feeds, Star, empty_star, read_star
 from tillroll.streaming import load as streaming
 
 T, DAY = dt.datetime, dt.date(2025, 1, 1)
@@ -36,6 +36,20 @@ def test_batches_of_a_stream_are_loaded_together(spark, sf001, tmp_path, monkeyp
     assert_figures(spark, loader.store, applied, *(spark.read.parquet(*loader.store.folders(name)) for name in ("sales_kpis", "monthly_trend")))
 
 
+def test_a_backlog_is_loaded_once_with_its_last_batch(spark, tmp_path, monkeypatch):
+    """Made-up feeds of two batches that have all arrived: the second is complete only because the feeds have ended."""
+    rows = {"batch_products": [("p1", "Mug", "Home", 5.0, 0, 1), ("p2", "Mat", "Home", 3.0, 1, 2)],
+            "batch_users": [("u1", "Al", "a@x.example", DAY, 0, 1), ("u2", "Bo", "b@x.example", DAY, 1, 2)],
+            "batch_orders": [("o1", "u1", "p1", T(2025, 3, 5), 4, 0, 1), ("o2", "u2", "p2", T(2025, 3, 6), 1, 1, 2)]}
+    for name, records in rows.items():
+        spark.createDataFrame(records, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    loads, load_batches = [], streaming.load_batches
+    monkeypatch.setattr(streaming, "load_batches", lambda *args, **more: loads.append(1) or load_batches(*args, **more))
+    loader = streaming.run_stream_load(spark, str(tmp_path), str(tmp_path / "stream"), empty_star(spark), gated=True)
+    assert sorted(b for b, row in loader.decided().items() if row[2]) == [1, 2] and len(loader.store.versions()) == 3
+    assert len(loads) == 1
+
+
 def test_figures_when_orders_move_and_prices_change(spark):
     """A made-up store with an undated order, one of a missing product and one without a price."""
     make = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])

@@ -154,6 +154,9 @@ def run_stream_load(spark: SparkSession, folder: str, root: str, initial: Star,
                     gated: bool, ended: bool = True) -> StreamLoader:
     """Read the feeds under ``folder`` as streams until exhausted, loading as batches complete.
 
+    Batches that a trigger completes are decided with the next one, or at the end after
+    the last: a backlog read in one trigger is then loaded once, with its last batch.
+
     ``ended`` says that nothing will follow; otherwise incomplete batches wait for the next run.
 
     ``root`` holds the store versions, staged records and the streaming
@@ -162,8 +165,8 @@ def run_stream_load(spark: SparkSession, folder: str, root: str, initial: Star,
     loader = StreamLoader(spark, root, initial, gated)
 
     def on_epoch(epoch: DataFrame, epoch_id: int) -> None:
-        loader.stage(epoch, epoch_id)
         loader.advance(final=False)
+        loader.stage(epoch, epoch_id)
 
     query = (feed_stream(spark, folder).writeStream
              .foreachBatch(on_epoch)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tillroll.jobs import constraints, merging
 from tillroll.operators.merge import USER_VALUES, upsert
+from tillroll.plans.load import load_and_publish
 from tillroll.plans.refusals import judge, refusal_inputs
+from tillroll.session import new_work_folder
 from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.store import VersionedStore
 from tillroll.sources.tables import Feeds, empty_star
 
 
@@ -58,3 +61,17 @@ def test_a_merge_joins_stored_rows_with_their_updates_only(spark):
     assert merged.table.count() == 199 and merged.table.where("name = 'Al'").count() == 2
     updates = [f for f in merged.table.inputFiles() if "tillroll-updates" in f]
     assert spark.read.parquet(*updates).count() == 1
+
+
+def test_a_merge_does_not_shuffle_orders_to_find_copies(spark):
+    """A made-up feed with a copy of its only good order and of one whose user is unknown."""
+    make = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])
+    day = dt.datetime(2025, 1, 5)
+    orders = [("o1", "u1", "p1", day, 1, 1, 1), ("o2", "u9", "p1", day, 1, 2, 1)]
+    feeds = Feeds(make("batch_products", [("p1", "Mug", "Home", 2.0, 1, 1)]), make("batch_users", [("u1", "Al", "a@x.example", dt.date(2025, 1, 1), 1, 1)]),
+                  make("batch_orders", orders * 2))
+    store = VersionedStore(spark, new_work_folder(spark, "test-copies"))
+    loaded = load_and_publish(spark, empty_star(spark), feeds, store, gated=False)
+    assert loaded.merge.resolved.count() == 4
+    assert [tuple(r)[4:] for r in loaded.batches.collect()] == [(1, 1, 1, 1)]
+    assert store.read().orders.count() == 1 and store.side_output("rejected_orders").count() == 1

@@ -140,18 +140,23 @@ class MergeResult:
     """The star after applying a set of batches, and what each batch did."""
 
     star: Star
-    resolved: DataFrame       # one row per distinct order record, with resolution flags
+    resolved: DataFrame       # order records with resolution flags; copies of a record are kept
     new_products: DataFrame   # source_product_id, first_seq, _since, product_id
     new_users: DataFrame
     new_orders: DataFrame     # source_order_id, first_seq, _since (batch), order_id
     marks: dict[str, int]
 
 
-def applied_records(feeds: Feeds, batches: Column | None) -> Feeds:
-    """Conformed feed records, restricted to the batches selected by ``batches``."""
+def sent_records(feeds: Feeds, batches: Column | None) -> Feeds:
+    """Conformed feed records with all copies, restricted to the batches selected by ``batches``."""
     pick = (lambda df: df) if batches is None else (lambda df: df.where(batches))
-    return Feeds(pick(conform_products(feeds.products)), pick(conform_users(feeds.users)),
-                 pick(conform_orders(feeds.orders)).dropDuplicates(["_seq"]))
+    return Feeds(pick(conform_products(feeds.products)), pick(conform_users(feeds.users)), pick(conform_orders(feeds.orders)))
+
+
+def applied_records(feeds: Feeds, batches: Column | None) -> Feeds:
+    """Like :func:`sent_records`, with each order record once."""
+    sent = sent_records(feeds, batches)
+    return Feeds(sent.products, sent.users, sent.orders.dropDuplicates(["_seq"]))
 
 
 def merge_products(star: Star, records: Feeds, mark: int | None = None) -> Upserted:
@@ -174,7 +179,8 @@ def merge_batches(star: Star, feeds: Feeds, batches: Column | None = None,
     ``marks`` gives each table's key high-water mark (default: largest stored key).
     """
     marks = dict(marks or {})
-    recs = applied_records(feeds, batches)
+    # Copies of a record change neither the newest one per key nor the counts, so the orders need no shuffle to find them.
+    recs = sent_records(feeds, batches)
     prod = merge_products(star, recs, marks.get("store_products"))
     users = merge_users(star, recs, marks.get("store_users"))
     resolved = written(resolve_orders(recs.orders, users.keys, prod.keys), "resolved")

@@ -101,7 +101,7 @@ def load_and_publish(spark: SparkSession, star: Star, feeds: Feeds, store: Versi
     marker last.
     """
     outcome = load_batches(spark, star, feeds, gated, marks, expected)
-    rejected = (outcome.merge.resolved.where(~F.col("resolved"))
+    rejected = (outcome.merge.resolved.where(~F.col("resolved")).dropDuplicates(["_seq"])
                 .select("batch_id", "_seq", "source_order_id", "source_user_id",
                         "source_product_id"))
     store.write(outcome.star, outcome.marks,
